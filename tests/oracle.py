@@ -1,0 +1,63 @@
+"""Compare a Spark result with the same question answered by DuckDB SQL."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ["arrivals", "airport_codes", "city_demographics", "city_temperatures",
+          "country_codes", "port_codes", "state_codes", "visa_codes", "label_texts"]
+
+
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for name in TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.9g}")
+    if isinstance(v, (dt.date, dt.datetime)):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    return v
+
+
+def _key(row):
+    return tuple((x is None, repr(x)) for x in row)
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def assert_matches_sql(df, sql: str, data_dir: str) -> None:
+    """The DataFrame holds exactly the rows the SQL returns (order ignored)."""
+    cols, expected = duckdb_rows(sql, data_dir)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    actual = [tuple(r) for r in df.collect()]
+    a, e = normalized(actual), normalized(expected)
+    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
+    for x, y in zip(a, e):
+        assert x == y, f"{x} != {y}"
