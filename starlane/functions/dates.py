@@ -57,7 +57,7 @@ def parse_compact_date(c, pattern: str) -> Column:
     such as ``D/S``, ``00000000`` or ``02302016``, gives null.
     """
     text = _col(c)
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, F.lit(pattern)))
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, pattern))
 
 
 def file_date(c="dtadfile") -> Column:

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlane.plans import star, tables
+from starlane.operators.split import write_split
+from starlane.plans import arrivals as reports
+from starlane.plans import profiling, quality, star, tables
 from starlane.session import run_folder
 from starlane.sources.tables import RawTables
 
@@ -17,11 +19,17 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.clean_immigration(RawTables(spark, data_dir).arrivals)
 
 
+def _publish(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    target = run_folder(spark, label)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+# Cleaning and dimensions -------------------------------------------------
+
 def clean_immigration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw arrivals, publish them as Parquet and return them read back."""
-    target = run_folder(spark, "clean_immigration")
-    _clean(spark, data_dir).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return _publish(spark, _clean(spark, data_dir), "clean_immigration")
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +68,8 @@ def state_population_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.state_population_rollup(dim_population(spark, data_dir))
 
 
+# Star schema -------------------------------------------------------------
+
 def arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: arrivals per arrival month, country of residence and visa category."""
     raw = RawTables(spark, data_dir)
@@ -95,3 +105,159 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
                           tables.dim_visa(raw.visa_codes),
                           tables.dim_airport(raw.airport_codes),
                           tables.dim_population(raw.city_demographics))
+
+
+# Arrival reports ---------------------------------------------------------
+
+def age_group_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.age_group_distribution(_clean(spark, data_dir))
+
+
+def airline_share_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.airline_share_by_port(_clean(spark, data_dir))
+
+
+def gender_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.gender_mix_by_country(_clean(spark, data_dir))
+
+
+def travel_mode_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.travel_mode_mix(_clean(spark, data_dir))
+
+
+def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekday_pattern(_clean(spark, data_dir))
+
+
+def top_ports_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return reports.top_ports_by_country(tables.clean_immigration(raw.arrivals),
+                                        tables.dim_country(raw.country_codes))
+
+
+def visa_post_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.visa_post_ranking(_clean(spark, data_dir))
+
+
+def arrivals_by_port_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return reports.arrivals_by_port_month(tables.clean_immigration(raw.arrivals),
+                                          tables.lookup_ports(raw.port_codes))
+
+
+def monthly_growth_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_growth_by_country(_clean(spark, data_dir))
+
+
+def cumulative_arrivals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cumulative_arrivals_by_country(_clean(spark, data_dir))
+
+
+def daily_port_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_port_calendar(_clean(spark, data_dir))
+
+
+def arrival_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.arrival_cube(_clean(spark, data_dir))
+
+
+def stay_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.stay_length_stats(_clean(spark, data_dir))
+
+
+def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_stay_quantiles(_clean(spark, data_dir))
+
+
+def overstay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.overstay_report(_clean(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_arrival_report(RawTables(spark, data_dir).arrivals)
+
+
+def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_record_report(RawTables(spark, data_dir).arrivals)
+
+
+def in_state_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return reports.in_state_arrivals(tables.clean_immigration(raw.arrivals),
+                                     tables.lookup_ports(raw.port_codes))
+
+
+def arrivals_per_capita_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return reports.arrivals_per_capita_by_state(tables.clean_immigration(raw.arrivals),
+                                                tables.dim_population(raw.city_demographics))
+
+
+def arrivals_by_airport_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return reports.arrivals_by_airport_type(tables.clean_immigration(raw.arrivals),
+                                            tables.dim_airport(raw.airport_codes))
+
+
+def destination_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return reports.destination_climate(tables.clean_immigration(raw.arrivals),
+                                       tables.dim_population(raw.city_demographics),
+                                       raw.city_temperatures)
+
+
+def approx_distinct_countries_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_distinct_countries_per_port(RawTables(spark, data_dir).arrivals)
+
+
+def approx_top_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_top_airlines(RawTables(spark, data_dir).arrivals)
+
+
+def sample_arrivals_by_visa(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return reports.sample_arrivals_by_visa(RawTables(spark, data_dir).arrivals, seed)
+
+
+def decode_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.decode_dates(RawTables(spark, data_dir).arrivals)
+
+
+# Profiles and quality ----------------------------------------------------
+
+def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_completeness(RawTables(spark, data_dir).arrivals)
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.value_counts(RawTables(spark, data_dir).arrivals)
+
+
+def repeat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.repeat_histogram(dim_population(spark, data_dir))
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.preview(_clean(spark, data_dir))
+
+
+def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return quality.check_unique_key(tables.dim_airport(raw.airport_codes),
+                                    tables.clean_immigration(raw.arrivals))
+
+
+def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    known = quality.known_codes(tables.dim_country(raw.country_codes),
+                                tables.lookup_ports(raw.port_codes),
+                                tables.dim_visa(raw.visa_codes), raw.state_codes)
+    return quality.referential_integrity_report(tables.clean_immigration(raw.arrivals), known)
+
+
+def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw arrivals; write accepted rows and the quarantine, return both read back."""
+    raw = RawTables(spark, data_dir)
+    checked = quality.validate_arrivals(raw.arrivals, tables.dim_country(raw.country_codes),
+                                        tables.lookup_ports(raw.port_codes), raw.state_codes)
+    accepted, refused = write_split(checked, run_folder(spark, "validate_arrivals"))
+    return accepted.unionByName(refused)
