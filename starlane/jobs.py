@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlane.operators import components
 from starlane.operators.split import write_split
 from starlane.plans import arrivals as reports
-from starlane.plans import profiling, quality, star, tables
+from starlane.plans import climate, corrections, profiling, quality, star, tables
+from starlane.sources import labels
 from starlane.session import run_folder
 from starlane.sources.tables import RawTables
 
@@ -261,3 +263,45 @@ def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
                                         tables.lookup_ports(raw.port_codes), raw.state_codes)
     accepted, refused = write_split(checked, run_folder(spark, "validate_arrivals"))
     return accepted.unionByName(refused)
+
+
+# Temperatures and demographics ------------------------------------------
+
+def temperature_monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.temperature_monthly_normals(RawTables(spark, data_dir).city_temperatures)
+
+
+def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.temperature_anomalies(RawTables(spark, data_dir).city_temperatures)
+
+
+def temperature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.temperature_gap_fill(RawTables(spark, data_dir).city_temperatures)
+
+
+def warming_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.warming_trend_by_country(RawTables(spark, data_dir).city_temperatures)
+
+
+def race_shares_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.race_shares_by_state(RawTables(spark, data_dir).city_demographics)
+
+
+# Code lists, airfields and record versions -------------------------------
+
+def extract_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels.extract_labels(RawTables(spark, data_dir).label_texts)
+
+
+def label_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels.label_revision_diff(labels.extract_labels(RawTables(spark, data_dir).label_texts))
+
+
+def airport_code_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return components.airport_code_components(RawTables(spark, data_dir).airport_codes)
+
+
+def merge_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw arrivals into a new current-version table and return it."""
+    table = corrections.current_arrivals_table(spark, run_folder(spark, "current_arrivals"))
+    return corrections.merge_arrival_corrections(table, RawTables(spark, data_dir).arrivals)
