@@ -7,12 +7,16 @@ folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starlane import schemas
 
 from starlane.operators import components
+from starlane.operators.quality import enforce
 from starlane.operators.split import write_split
 from starlane.plans import arrivals as reports
-from starlane.plans import climate, corrections, profiling, quality, star, tables
-from starlane.sources import labels
+from starlane.plans import climate, corrections, profiling, quality, star, tables, warehouse
+from starlane.sources import files, labels
 from starlane.session import run_folder
 from starlane.sources.tables import RawTables
 
@@ -305,3 +309,74 @@ def merge_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw arrivals into a new current-version table and return it."""
     table = corrections.current_arrivals_table(spark, run_folder(spark, "current_arrivals"))
     return corrections.merge_arrival_corrections(table, RawTables(spark, data_dir).arrivals)
+
+
+# Warehouse loads ----------------------------------------------------------
+
+def new_warehouse(spark: SparkSession, label: str = "warehouse") -> warehouse.Warehouse:
+    """An empty warehouse in a new scratch folder with its own database name."""
+    root = run_folder(spark, label)
+    db = "starlane_" + root.rsplit("-", 1)[-1]
+    wh = warehouse.Warehouse(spark, root, db)
+    wh.create_tables()
+    return wh
+
+
+def write_partitioned_parquet(spark: SparkSession, data_dir: str,
+                              codec: str = "snappy") -> DataFrame:
+    """Publish the cleaned arrivals partitioned by file year and month; return them read back."""
+    return files.publish_partitioned(_clean(spark, data_dir),
+                                     run_folder(spark, "published_arrivals"), codec)
+
+
+def stage_immigration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate cleaned arrivals into staging; every candidate row with its reasons."""
+    result = new_warehouse(spark).stage(_clean(spark, data_dir))
+    return result.accepted.withColumn("reasons", F.array().cast("array<string>")) \
+        .unionByName(result.refused)
+
+
+def load_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the cleaned arrivals and append them to an empty fact table."""
+    wh = new_warehouse(spark)
+    wh.stage(_clean(spark, data_dir))
+    wh.load_fact_append(wh.table(schemas.STAGING))
+    return wh.table(schemas.IMMIGRATION)
+
+
+def load_dimension_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return warehouse.load_dimension_rejects(new_warehouse(spark),
+                                            tables.dim_airport(raw.airport_codes),
+                                            tables.dim_population(raw.city_demographics))
+
+
+def _build(spark: SparkSession, data_dir: str) -> tuple[warehouse.Warehouse, DataFrame]:
+    raw = RawTables(spark, data_dir)
+    wh = new_warehouse(spark)
+    report = warehouse.build(wh, raw.arrivals, raw.airport_codes, raw.city_demographics,
+                             raw.country_codes, raw.visa_codes,
+                             published_clean=f"{wh.root}/_published/arrivals")
+    return wh, report
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every warehouse table from the raw inputs; one report row per table."""
+    return _build(spark, data_dir)[1]
+
+
+def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty checks of the built warehouse; raises when any check fails."""
+    wh, _ = _build(spark, data_dir)
+    return enforce(warehouse.check_report(wh))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, _ = _build(spark, data_dir)
+    return warehouse.row_counts(wh)
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source, cleaned, loaded and refused rows of the validated loads."""
+    raw = RawTables(spark, data_dir)
+    return warehouse.reconcile(raw.arrivals, raw.airport_codes, raw.city_demographics)

@@ -129,3 +129,32 @@ WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.column_name = l.column_name
                   AND k.value = l.value)
 GROUP BY ALL
 """
+
+_VALIDATE_RULES = [
+    *[f"CASE WHEN {c} IS NULL THEN 'null:{c}' END"
+      for c in ("cicid", "i94yr", "i94mon", "i94port", "arrdate", "i94visa")],
+    "CASE WHEN i94cit IS NOT NULL AND i94cit NOT IN (SELECT code FROM country) "
+    "THEN 'code:i94cit' END",
+    "CASE WHEN i94res IS NOT NULL AND i94res NOT IN (SELECT code FROM country) "
+    "THEN 'code:i94res' END",
+    "CASE WHEN i94port IS NOT NULL AND i94port NOT IN (SELECT code FROM port) "
+    "THEN 'code:i94port' END",
+    "CASE WHEN i94addr IS NOT NULL AND i94addr NOT IN (SELECT trim(code) FROM state_codes) "
+    "THEN 'code:i94addr' END",
+    "CASE WHEN i94visa IS NOT NULL AND i94visa NOT IN (1, 2, 3) THEN 'code:i94visa' END",
+    "CASE WHEN i94mode IS NOT NULL AND i94mode NOT IN (1, 2, 3, 9) THEN 'code:i94mode' END",
+    "CASE WHEN dtadfile IS NOT NULL AND NOT coalesce(regexp_full_match(dtadfile, '[0-9]{8}') "
+    "AND try_strptime(dtadfile, '%Y%m%d') IS NOT NULL, false) THEN 'date:dtadfile' END",
+    "CASE WHEN dtaddto IS NOT NULL AND dtaddto <> 'D/S' AND NOT coalesce("
+    "regexp_full_match(dtaddto, '[0-9]{8}') AND try_strptime(dtaddto, '%m%d%Y') IS NOT NULL, "
+    "false) THEN 'date:dtaddto' END",
+    "CASE WHEN depdate < arrdate THEN 'order:depdate' END",
+    "CASE WHEN i94bir < 0 OR i94bir > 120 THEN 'range:i94bir' END",
+]
+
+VALIDATE_ARRIVALS_SQL = f"""
+WITH country AS (SELECT CAST(code AS DOUBLE) AS code FROM ({tables.DIM_COUNTRY_SQL})),
+port AS (SELECT code FROM ({tables.LOOKUP_PORTS_SQL}))
+SELECT *, list_sort(list_filter([{', '.join(_VALIDATE_RULES)}], lambda x: x IS NOT NULL)) AS reasons
+FROM arrivals
+"""
