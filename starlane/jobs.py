@@ -15,7 +15,8 @@ from starlane.operators import components
 from starlane.operators.quality import enforce
 from starlane.operators.split import write_split
 from starlane.plans import arrivals as reports
-from starlane.plans import climate, corrections, profiling, quality, star, tables, warehouse
+from starlane.plans import (climate, corrections, models, profiling, quality, star, tables,
+                            warehouse)
 from starlane.sources import files, labels
 from starlane.session import run_folder
 from starlane.sources.tables import RawTables
@@ -380,3 +381,21 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source, cleaned, loaded and refused rows of the validated loads."""
     raw = RawTables(spark, data_dir)
     return warehouse.reconcile(raw.arrivals, raw.airport_codes, raw.city_demographics)
+
+
+# Models -------------------------------------------------------------------
+
+def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stay_length_model(_clean(spark, data_dir))
+
+
+def departure_missing_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.departure_missing_model(_clean(spark, data_dir))
+
+
+def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.city_climate_clusters(RawTables(spark, data_dir).city_temperatures)
+
+
+def arrival_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.arrival_volume_forecast(_clean(spark, data_dir))
