@@ -81,16 +81,16 @@ def arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: arrivals per arrival month, country of residence and visa category."""
     raw = RawTables(spark, data_dir)
     return star.arrival_summary(tables.clean_immigration(raw.arrivals),
-                                tables.dim_country(raw.country_codes),
-                                tables.dim_visa(raw.visa_codes))
+                                tables.parse_country_codes(raw.country_codes),
+                                tables.parse_visa_codes(raw.visa_codes))
 
 
 def decode_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return star.decode_codes(tables.clean_immigration(raw.arrivals),
-                             tables.dim_country(raw.country_codes),
+                             tables.parse_country_codes(raw.country_codes),
                              tables.lookup_ports(raw.port_codes),
-                             tables.dim_visa(raw.visa_codes),
+                             tables.parse_visa_codes(raw.visa_codes),
                              tables.travel_modes(spark))
 
 
@@ -108,8 +108,8 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     clean = tables.clean_immigration(raw.arrivals)
     return star.star_join(clean, tables.dim_time(clean),
-                          tables.dim_country(raw.country_codes),
-                          tables.dim_visa(raw.visa_codes),
+                          tables.parse_country_codes(raw.country_codes),
+                          tables.parse_visa_codes(raw.visa_codes),
                           tables.dim_airport(raw.airport_codes),
                           tables.dim_population(raw.city_demographics))
 
@@ -139,7 +139,7 @@ def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_ports_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return reports.top_ports_by_country(tables.clean_immigration(raw.arrivals),
-                                        tables.dim_country(raw.country_codes))
+                                        tables.parse_country_codes(raw.country_codes))
 
 
 def visa_post_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,16 +255,16 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    known = quality.known_codes(tables.dim_country(raw.country_codes),
+    known = quality.known_codes(tables.parse_country_codes(raw.country_codes),
                                 tables.lookup_ports(raw.port_codes),
-                                tables.dim_visa(raw.visa_codes), raw.state_codes)
+                                tables.parse_visa_codes(raw.visa_codes), raw.state_codes)
     return quality.referential_integrity_report(tables.clean_immigration(raw.arrivals), known)
 
 
 def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw arrivals; write accepted rows and the quarantine, return both read back."""
     raw = RawTables(spark, data_dir)
-    checked = quality.validate_arrivals(raw.arrivals, tables.dim_country(raw.country_codes),
+    checked = quality.validate_arrivals(raw.arrivals, tables.parse_country_codes(raw.country_codes),
                                         tables.lookup_ports(raw.port_codes), raw.state_codes)
     accepted, refused = write_split(checked, run_folder(spark, "validate_arrivals"))
     return accepted.unionByName(refused)

@@ -69,19 +69,32 @@ def dim_time(clean: DataFrame) -> DataFrame:
     )
 
 
+def parse_country_codes(country_codes: DataFrame) -> DataFrame:
+    """(code, country) of every country-list row whose trimmed code is an integer.
+
+    This is the lookup the queries join to; the country dimension adds ids.
+    """
+    return country_codes.select(as_int_code("code").alias("code"),
+                                strip("label").alias("country")) \
+        .where(F.col("code").isNotNull())
+
+
+def parse_visa_codes(visa_codes: DataFrame) -> DataFrame:
+    """(code, description) of every visa-list row whose trimmed code is an integer."""
+    return visa_codes.select(as_int_code("code").alias("code"),
+                             strip("label").alias("description")) \
+        .where(F.col("code").isNotNull())
+
+
 def dim_country(country_codes: DataFrame) -> DataFrame:
     """Every country code that reads as an integer, with a repeatable 0-based id."""
-    parsed = country_codes.select(as_int_code("code").alias("code"),
-                                  strip("label").alias("country"))
-    return assign_ids(parsed.where(F.col("code").isNotNull()), ["code", "country"]) \
+    return assign_ids(parse_country_codes(country_codes), ["code", "country"]) \
         .select(F.col("id").cast("int"), "code", "country")
 
 
 def dim_visa(visa_codes: DataFrame) -> DataFrame:
     """Every visa category code with its description and a repeatable 0-based id."""
-    parsed = visa_codes.select(as_int_code("code").alias("code"),
-                               strip("label").alias("description"))
-    return assign_ids(parsed.where(F.col("code").isNotNull()), ["code", "description"]) \
+    return assign_ids(parse_visa_codes(visa_codes), ["code", "description"]) \
         .select(F.col("id").cast("int"), "code", "description")
 
 

@@ -20,7 +20,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw input table with its declared schema and column order."""
     columns = RAW_TABLES[name]
     df = spark.read.schema(struct(columns)).parquet(table_path(data_dir, name))
-    return df.select(*[name for name, _ in columns])
+    df = df.select(*[name for name, _ in columns])
+    return spread(df) if name in GROWING_TABLES else df
+
+
+# Inputs that grow with the data; the rest are fixed-size code lists and texts.
+GROWING_TABLES = ("arrivals",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer files than the cluster has cores.
+
+    A file with one row group is read by one task, which would leave every
+    narrow job downstream (cleaning, validation, writes) on a single core. A
+    round-robin repartition fixes that for small inputs. Inputs made of many
+    files are left as they are, so large scans never pay for a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
 
 
 class RawTables:
