@@ -106,8 +106,7 @@ def classify_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    clean = tables.clean_immigration(raw.arrivals)
-    return star.star_join(clean, tables.dim_time(clean),
+    return star.star_join(tables.clean_immigration(raw.arrivals),
                           tables.parse_country_codes(raw.country_codes),
                           tables.parse_visa_codes(raw.visa_codes),
                           tables.dim_airport(raw.airport_codes),

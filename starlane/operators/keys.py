@@ -37,3 +37,23 @@ def assign_ids(df: DataFrame, order_by: list[str], start: int = 0,
     return numbered.select(
         (F.lit(start).cast("bigint") + F.col("_off") + local).alias(id_col),
         *df.columns)
+
+
+def number_rows(df: DataFrame, start: int = 0, id_col: str = "id") -> DataFrame:
+    """Add dense, unique ``id_col`` values from ``start`` in storage order, without a shuffle.
+
+    Each input partition is counted (one small aggregation), a running sum
+    over the per-partition counts gives each partition its first id, and each
+    row adds its position within its partition. Both passes read the same
+    deterministic splits, so every row is numbered exactly once. Use it where
+    ids must be unique and dense but need not follow a sort order (fact
+    loads); ``assign_ids`` gives repeatable ordered ids.
+    """
+    located = (df.withColumn("_pid", F.spark_partition_id())
+               .withColumn("_pos", F.monotonically_increasing_id()))
+    counts = located.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT)
+    return located.join(F.broadcast(offsets), "_pid").select(
+        (F.lit(start).cast("bigint") + F.col("_off") + local).alias(id_col), *df.columns)

@@ -259,13 +259,18 @@ def late_arrival_report(arrivals: DataFrame) -> DataFrame:
 def duplicate_record_report(arrivals: DataFrame) -> DataFrame:
     """Record numbers filed more than once, telling exact copies from conflicting versions.
 
-    Identical rows collapse in a first aggregation (map-side), so a record
-    re-sent many times costs one row per version in the second one.
+    Versions are told apart by a 96-bit fingerprint of the whole row (two
+    independent hashes; nulls hash as nulls, so they compare equal), and
+    identical rows collapse in a first, map-side aggregation. The shuffle
+    therefore carries a record number, a fingerprint and a date per row
+    instead of all 28 columns.
     """
-    versions = arrivals.groupBy(*arrivals.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    fingerprint = F.struct(F.xxhash64(*arrivals.columns), F.hash(*arrivals.columns))
+    versions = arrivals.groupBy(F.col("cicid"), fingerprint.alias("_row")).agg(
+        F.count(F.lit(1)).alias("_copies"), F.max(file_date("dtadfile")).alias("_filed"))
     g = versions.groupBy(F.col("cicid").try_cast("bigint").alias("cicid")).agg(
         F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"),
-        F.max(file_date("dtadfile")).alias("latest_file_date"))
+        F.max("_filed").alias("latest_file_date"))
     return g.where(F.col("copies") > 1).select(
         "cicid", "copies", "versions", (F.col("versions") == 1).alias("exact_only"),
         "latest_file_date")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlane.functions.dates import epoch_to_date
+from starlane.functions.dates import epoch_to_date, iso_weekday
 from starlane.functions.text import strip
 from starlane.plans import tables
 from starlane.plans.tables import port_labels
@@ -114,30 +114,32 @@ def first_airport_per_code(airports: DataFrame) -> DataFrame:
     return picked.select("iata_code", *[F.col(f"_a.{c}").alias(c) for c in order])
 
 
-def star_join(clean: DataFrame, time: DataFrame, country: DataFrame, visa: DataFrame,
+def star_join(clean: DataFrame, country: DataFrame, visa: DataFrame,
               airports: DataFrame, population: DataFrame) -> DataFrame:
     """Attach all five dimensions to every arrival, one output row per fact row.
 
     Each dimension is first reduced to one row per join key (population is
     summed per state over its distinct rows), so no join can multiply rows.
+    The calendar dimension is a pure function of ``start_time``
+    (``tables.dim_time``), so its year, month and weekday are computed on the
+    fact rows directly: a join with a dimension derived from the fact itself
+    would be planned as a shuffle of the whole fact.
     """
     names = country_names(country)
     res = names.select(F.col("code").alias("i94res"), F.col("country").alias("res_country"))
     cit = names.select(F.col("code").alias("i94cit"), F.col("country").alias("cit_country"))
     vis = visa_names(visa).select(F.col("code").alias("i94visa"),
                                   F.col("description").alias("visa"))
-    cal = time.groupBy("start_time").agg(F.min("year").alias("year"),
-                                         F.min("month").alias("month"),
-                                         F.min("weekday").alias("weekday"))
     air = first_airport_per_code(airports).select(
         F.col("iata_code").alias("i94port"), F.col("name").alias("airport_name"),
         F.col("type").alias("airport_type"))
     pop = (population.distinct().groupBy(F.col("statecode").alias("i94addr"))
            .agg(F.sum("totalpopulation").alias("state_population"),
                 F.sum("foreignborn").alias("state_foreign_born")))
+    day = epoch_to_date("start_time")
     return (clean.select("cicid", "start_time", "i94res", "i94cit", "i94visa",
-                         "i94port", "i94addr")
-            .join(cal, "start_time", "left")
+                         "i94port", "i94addr", F.year(day).alias("year"),
+                         F.month(day).alias("month"), iso_weekday(day).alias("weekday"))
             .join(res, "i94res", "left").join(cit, "i94cit", "left")
             .join(vis, "i94visa", "left")
             .join(air, "i94port", "left")

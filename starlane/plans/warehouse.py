@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.operators.keys import assign_ids
+from starlane.operators.keys import assign_ids, number_rows
 from starlane.operators.quality import CheckFailed, non_null_counts, reasons, table_rules
 from starlane.operators.quality import reconcile as reconcile_columns
 from starlane.operators.split import write_split
@@ -119,8 +119,8 @@ class Warehouse:
         return spec.id_seed if top is None else max(int(top) + 1, spec.id_seed)
 
     def _with_ids(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        order = [c for c in rows.columns]
-        return assign_ids(rows, order, start=self._next_id(spec), id_col=spec.key)
+        """New fact ids above every existing id, numbered in storage order (no shuffle)."""
+        return number_rows(rows, start=self._next_id(spec), id_col=spec.key)
 
     def load_fact_append(self, staged: DataFrame) -> None:
         """Append staged rows to the fact with new ids above every existing id."""

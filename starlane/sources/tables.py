@@ -33,11 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A file with one row group is read by one task, which would leave every
     narrow job downstream (cleaning, validation, writes) on a single core. A
-    round-robin repartition fixes that for small inputs. Inputs made of many
-    files are left as they are, so large scans never pay for a shuffle.
+    round-robin repartition fixes that for small inputs. Inputs whose scan
+    already has a split per core are left as they are, so large scans never
+    pay for a shuffle. (The split count comes from planning the scan; nothing
+    is read.)
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
