@@ -45,6 +45,11 @@ def epoch_to_date(c) -> Column:
     return F.date_from_unix_date(days)
 
 
+def epoch_to_timestamp(c) -> Column:
+    """Epoch second to a timestamp (rendered in the session time zone); null stays null."""
+    return F.timestamp_seconds(_col(c))
+
+
 def iso_weekday(date_col) -> Column:
     """Day of the week, Monday 1 to Sunday 7."""
     return F.weekday(_col(date_col)) + F.lit(1)

@@ -19,7 +19,7 @@ from starlane.plans import (climate, corrections, models, profiling, quality, st
                             warehouse)
 from starlane.sources import files, labels
 from starlane.session import run_folder
-from starlane.sources.tables import RawTables
+from starlane.sources.tables import RawTables, table_path
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +326,8 @@ def write_partitioned_parquet(spark: SparkSession, data_dir: str,
                               codec: str = "snappy") -> DataFrame:
     """Publish the cleaned arrivals partitioned by file year and month; return them read back."""
     return files.publish_partitioned(_clean(spark, data_dir),
-                                     run_folder(spark, "published_arrivals"), codec)
+                                     run_folder(spark, "published_arrivals"), codec,
+                                     sources=[table_path(data_dir, "arrivals")])
 
 
 def stage_immigration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,10 @@ class CurrentTable:
         # The merged rows are checkpointed to the shared checkpoint folder, so the
         # overwrite below no longer reads the folders it replaces.
         ensure_checkpoint_dir(self.spark)
+        # Rebalancing by bucket writes one file per bucket (more when AQE splits a
+        # large one) instead of one per task and bucket.
         (merged.checkpoint()
          .select(*self.schema.fieldNames(), BUCKET)
+         .hint("rebalance", BUCKET)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))

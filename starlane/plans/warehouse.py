@@ -92,12 +92,16 @@ class Warehouse:
         self._conform(df, spec).write.insertInto(self.name(spec), overwrite=True)
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
-        self._conform(df, spec).write.insertInto(self.name(spec), overwrite=False)
+        rows = self._conform(df, spec)
+        if spec.partitioned_by:
+            rows = rows.hint("rebalance", *spec.partitioned_by)
+        rows.write.insertInto(self.name(spec), overwrite=False)
 
     def replace_partitions(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace only the partitions ``df`` holds rows for."""
+        rows = self._conform(df, spec).hint("rebalance", *spec.partitioned_by)
         with _dynamic_overwrite(self.spark):
-            self._conform(df, spec).write.insertInto(self.name(spec), overwrite=True)
+            rows.write.insertInto(self.name(spec), overwrite=True)
 
     def quarantine(self, label: str) -> str:
         return f"{self.root}/_quarantine/{label}"
@@ -135,16 +139,27 @@ class Warehouse:
         fact_days = self.table(IMMIGRATION).select("start_time")
         self.replace(TIME, tables.dim_time(fact_days))
 
-    def load_dimension(self, spec: TableSpec, rows: DataFrame) -> LoadResult:
-        """Validate dimension rows, then replace the table with the accepted ones."""
+    def load_dimension(self, spec: TableSpec, rows: DataFrame, replace: bool = True) -> LoadResult:
+        """Validate dimension rows, then load the accepted ones.
+
+        By default the table is replaced; with ``replace=False`` the rows are
+        appended and generated ids continue above the table's largest id.
+        """
         result = self.validate_and_split(rows, spec)
         accepted = result.accepted
         if spec.key and spec.key not in accepted.columns:
-            order = list(accepted.columns)
-            accepted = assign_ids(accepted, order, start=spec.id_seed, id_col=spec.key)
-        self.replace(spec, accepted)
+            start = spec.id_seed if replace else self._next_id(spec)
+            accepted = assign_ids(accepted, list(accepted.columns), start=start, id_col=spec.key)
+        if replace:
+            self.replace(spec, accepted)
+        else:
+            self.append(spec, accepted)
         return result
 
+    def load_fact_sql(self, select_sql: str) -> None:
+        """Append the rows of a SELECT statement (staging columns) to the fact."""
+        self.load_fact_append(self.spark.sql(select_sql))
+
 
 def load_dimension_rejects(warehouse: Warehouse, airports: DataFrame,
                            population: DataFrame) -> DataFrame:

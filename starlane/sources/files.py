@@ -31,20 +31,24 @@ def _norm(path: str) -> str:
 
 
 def publish_partitioned(df: DataFrame, target: str, codec: str = "snappy",
-                        partition_by: tuple[str, ...] = PARTITION_COLUMNS) -> DataFrame:
+                        partition_by: tuple[str, ...] = PARTITION_COLUMNS,
+                        sources: list[str] | None = None) -> DataFrame:
     """Overwrite ``target`` with ``df`` partitioned by ``partition_by``; return it read back.
 
     Refuses to write into a folder the DataFrame reads from, since an
-    overwrite would delete its own input.
+    overwrite would delete its own input. ``sources`` names the folders or
+    files ``df`` reads; without it the DataFrame's input files are listed.
     """
     if codec not in CODECS:
         raise ValueError(f"unknown codec {codec!r}; use one of {', '.join(CODECS)}")
     out = _norm(target)
-    for f in df.inputFiles():
+    for f in (sources if sources is not None else df.inputFiles()):
         src = _norm(f)
-        if src == out or src.startswith(out + "/"):
+        if src == out or src.startswith(out + "/") or out.startswith(src + "/"):
             raise ValueError(f"refusing to overwrite {target}: the data is read from it")
-    (df.write.mode("overwrite").option("compression", codec)
+    # Rebalancing by the partition columns lets adaptive execution write a few
+    # well-sized files per partition instead of one per task and partition.
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("compression", codec)
      .partitionBy(*partition_by).parquet(target))
     back = df.sparkSession.read.parquet(target)
     return back.select(*[back[c].cast(df.schema[c].dataType).alias(c) for c in df.columns])

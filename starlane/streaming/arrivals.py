@@ -40,7 +40,7 @@ LATE_AFTER_DAYS = 60
 
 
 def arrival_stream(spark: SparkSession, landing: str, file_format: str = "parquet",
-                   files_per_batch: int = 1, options: dict[str, str] | None = None) -> DataFrame:
+                   files_per_batch: int = 16, options: dict[str, str] | None = None) -> DataFrame:
     """Raw arrival rows of the files landing in ``landing``, oldest files first."""
     opts = {"maxFilesPerTrigger": str(files_per_batch), "latestFirst": "false"}
     opts.update(options or {})
@@ -90,12 +90,12 @@ class DistinctRowStore:
         new = rows.join(stored, cond, "left_anti")
         # Appended files stay invisible until the write commits, so the anti
         # join never sees rows of its own write.
-        new.write.mode("append").partitionBy(*keys).parquet(self.path)
+        new.hint("rebalance", *keys).write.mode("append").partitionBy(*keys).parquet(self.path)
         return touched
 
 
 def ingest_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                  file_format: str = "parquet", files_per_batch: int = 1) -> DataFrame:
+                  file_format: str = "parquet", files_per_batch: int = 16) -> DataFrame:
     """Ingest landing files into a data set holding each distinct raw row once.
 
     The data set is partitioned by i94yr and i94mon; returns it read back.
@@ -120,7 +120,7 @@ def _daily_counts(rows: DataFrame) -> DataFrame:
 
 
 def daily_port_counts_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                             file_format: str = "parquet", files_per_batch: int = 1) -> DataFrame:
+                             file_format: str = "parquet", files_per_batch: int = 16) -> DataFrame:
     """Arrivals per arrival day and port from a stream, identical rows counted once.
 
     Records filed more than 60 days after arrival count as too late. Counts
@@ -134,7 +134,7 @@ def daily_port_counts_stream(spark: SparkSession, landing: str, root: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = store.add(batch)
         rows = spark.read.parquet(store.path).join(touched, "_am", "left_semi")
-        (_daily_counts(rows).write.mode("overwrite")
+        (_daily_counts(rows).hint("rebalance", "_am").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_am").parquet(counts_path))
 
     run_until_caught_up(arrival_stream(spark, landing, file_format, files_per_batch),
@@ -153,7 +153,7 @@ QUALITY_SCHEMA = T.StructType([
 
 def quality_monitor_stream(spark: SparkSession, landing: str, ports: DataFrame, root: str,
                            checkpoint: str, file_format: str = "parquet",
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = 16) -> DataFrame:
     """Streaming quality figures per filing date: rows, missing address, unknown port,
     missing departure. Every row counts, repeats included.
 
@@ -183,7 +183,7 @@ def quality_monitor_stream(spark: SparkSession, landing: str, ports: DataFrame,
 
 
 def current_arrivals_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                            file_format: str = "parquet", files_per_batch: int = 1,
+                            file_format: str = "parquet", files_per_batch: int = 16,
                             buckets: int = 64) -> DataFrame:
     """Streaming upsert keeping the current version of each arrival record."""
     table = corrections.current_arrivals_table(spark, f"{root}/current", buckets)

@@ -118,3 +118,30 @@ def test_publish_partitioned_codecs_and_refusal(spark, small_dir, tmp_path):
     assert normalized(back.collect()) == normalized(clean.collect())
     with pytest.raises(ValueError):
         publish_partitioned(spark.read.parquet(target), target, "snappy")
+
+
+def test_publish_refuses_declared_source_folder(spark, small_dir, tmp_path):
+    clean = tables.clean_immigration(RawTables(spark, small_dir).arrivals)
+    with pytest.raises(ValueError):
+        publish_partitioned(clean, str(tmp_path / "x"), "snappy", sources=[str(tmp_path)])
+
+
+def test_dimension_append_continues_ids(spark, small_dir):
+    wh = jobs.new_warehouse(spark)
+    pop = tables.dim_population(RawTables(spark, small_dir).city_demographics)
+    wh.load_dimension(schemas.POPULATION, pop)
+    first = wh.table(schemas.POPULATION)
+    n, top = first.count(), first.agg(F.max("id")).first()[0]
+    wh.load_dimension(schemas.POPULATION, pop, replace=False)
+    both = wh.table(schemas.POPULATION)
+    assert both.count() == 2 * n
+    assert both.select("id").distinct().count() == 2 * n
+    assert both.where(F.col("id") > top).count() == n
+
+
+def test_fact_load_from_sql(spark, small_dir):
+    wh = jobs.new_warehouse(spark)
+    wh.stage(tables.clean_immigration(RawTables(spark, small_dir).arrivals))
+    wh.load_fact_sql(f"SELECT * FROM {wh.name(schemas.STAGING)} WHERE i94visa = 2")
+    assert wh.table(schemas.IMMIGRATION).count() == \
+        wh.table(schemas.STAGING).where("i94visa = 2").count()
