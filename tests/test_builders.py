@@ -6,7 +6,7 @@ import pytest
 
 from starlane import jobs
 from starlane.plans import star, tables
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 CASES = [
     ("dim_time", tables.DIM_TIME_SQL),

@@ -12,7 +12,7 @@ from starlane import jobs
 from starlane.operators.components import airport_code_components
 from starlane.plans import climate, corrections
 from starlane.sources import labels
-from tests.oracle import assert_matches_sql, duckdb_rows, normalized
+from tests.duckdb_compare import assert_matches_sql, duckdb_rows, normalized
 
 CASES = [
     ("temperature_monthly_normals", climate.TEMPERATURE_MONTHLY_NORMALS_SQL),

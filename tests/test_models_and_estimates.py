@@ -1,4 +1,4 @@
-"""Models judged on held-out rows, approximate aggregates against exact counts,
+"""Models evaluated on held-out rows, approximate aggregates against exact counts,
 and the stratified sample against its rates."""
 
 from __future__ import annotations

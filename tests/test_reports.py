@@ -7,7 +7,7 @@ import pytest
 from starlane import jobs
 from starlane.plans import arrivals as reports
 from starlane.plans import profiling, quality
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 CASES = [
     ("age_group_distribution", reports.AGE_GROUP_DISTRIBUTION_SQL),

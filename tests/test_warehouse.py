@@ -10,7 +10,7 @@ from starlane.operators.quality import CheckFailed
 from starlane.plans import quality, tables, warehouse
 from starlane.sources.files import publish_partitioned
 from starlane.sources.tables import RawTables
-from tests.oracle import assert_matches_sql, normalized
+from tests.duckdb_compare import assert_matches_sql, normalized
 
 CASES = [
     ("stage_immigration", warehouse.STAGE_IMMIGRATION_SQL),
