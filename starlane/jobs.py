@@ -399,3 +399,13 @@ def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.arrival_volume_forecast(_clean(spark, data_dir))
+
+
+# Further arrival reports ---------------------------------------------------
+
+def visa_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.visa_class_mix(_clean(spark, data_dir))
+
+
+def arrivals_by_destination_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.arrivals_by_destination_state(normalize_state(spark, data_dir))

@@ -618,3 +618,44 @@ SELECT CAST(trunc(cicid) AS BIGINT) AS cicid, {_SAS_DAY.format('arrdate')} AS ar
        {_MDY.format('dtaddto')} AS until_date
 FROM arrivals
 """
+
+
+def visa_class_mix(clean: DataFrame) -> DataFrame:
+    """Arrivals per arrival month and visa class, with the class's share of its category.
+
+    The category view (business, pleasure, student) hides which classes
+    (B1, B2, F1, WT, ...) drive it; this report keeps both levels.
+    """
+    day = epoch_to_date("start_time")
+    g = clean.groupBy(F.year(day).alias("year"), F.month(day).alias("month"), "i94visa",
+                      "visatype").agg(_arrivals())
+    return g.select("year", "month", "i94visa", "visatype", "arrivals",
+                    _share("arrivals", ["year", "month", "i94visa"]).alias("share"))
+
+
+def arrivals_by_destination_state(normalized: DataFrame) -> DataFrame:
+    """Arrivals per listed destination state (others under the catch-all), with shares.
+
+    Takes the rows of ``star.normalize_state``: one per arrival with its
+    conformed state code and label.
+    """
+    g = normalized.groupBy("state_code", "state_label").agg(F.count(F.lit(1)).alias("arrivals"))
+    total = F.sum("arrivals").over(Window.partitionBy())
+    return g.select("state_code", "state_label", "arrivals",
+                    F.try_divide(F.col("arrivals").cast("double"), total.cast("double"))
+                    .alias("share"))
+
+
+VISA_CLASS_MIX_SQL = f"""{_CLEAN},
+g AS (SELECT CAST(year({_DAY}) AS INTEGER) AS year, CAST(month({_DAY}) AS INTEGER) AS month,
+             i94visa, visatype, CAST(sum(count) AS BIGINT) AS arrivals FROM clean GROUP BY ALL)
+SELECT *, arrivals / sum(arrivals) OVER (PARTITION BY year, month, i94visa) AS share FROM g
+"""
+
+ARRIVALS_BY_DESTINATION_STATE_SQL = f"""{_CLEAN},
+s AS (SELECT trim(code) AS code, min(trim(label)) AS label FROM state_codes GROUP BY 1),
+n AS (SELECT coalesce(s.code, '99') AS state_code FROM clean c LEFT JOIN s ON c.i94addr = s.code),
+g AS (SELECT n.state_code, s.label AS state_label, count(*) AS arrivals
+      FROM n LEFT JOIN s ON n.state_code = s.code GROUP BY ALL)
+SELECT *, arrivals / sum(arrivals) OVER () AS share FROM g
+"""

@@ -38,10 +38,13 @@ def spread(df: DataFrame) -> DataFrame:
     pay for a shuffle. (The split count comes from planning the scan; nothing
     is read.)
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) cannot tell; leave as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 class RawTables:

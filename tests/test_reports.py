@@ -31,6 +31,8 @@ CASES = [
     ("arrivals_by_airport_type", reports.ARRIVALS_BY_AIRPORT_TYPE_SQL),
     ("destination_climate", reports.DESTINATION_CLIMATE_SQL),
     ("decode_dates", reports.DECODE_DATES_SQL),
+    ("visa_class_mix", reports.VISA_CLASS_MIX_SQL),
+    ("arrivals_by_destination_state", reports.ARRIVALS_BY_DESTINATION_STATE_SQL),
     ("profile_completeness", profiling.PROFILE_COMPLETENESS_SQL),
     ("value_counts", profiling.VALUE_COUNTS_SQL),
     ("repeat_histogram", profiling.REPEAT_HISTOGRAM_SQL),
