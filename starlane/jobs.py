@@ -39,16 +39,28 @@ def clean_immigration(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, _clean(spark, data_dir), "clean_immigration")
 
 
+def _load_dimension(spark: SparkSession, spec: schemas.TableSpec, rows: DataFrame) -> DataFrame:
+    """Replace one dimension table of a new warehouse and return the table."""
+    wh = new_warehouse(spark)
+    wh.replace(spec, rows)
+    return wh.table(spec)
+
+
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.dim_time(_clean(spark, data_dir))
+    """Calendar of the cleaned arrivals' start times, loaded into the time table."""
+    return _load_dimension(spark, schemas.TIME, tables.dim_time(_clean(spark, data_dir)))
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.dim_country(RawTables(spark, data_dir).country_codes)
+    """Country list with repeatable ids, loaded into the country table."""
+    return _load_dimension(spark, schemas.COUNTRY,
+                           tables.dim_country(RawTables(spark, data_dir).country_codes))
 
 
 def dim_visa(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.dim_visa(RawTables(spark, data_dir).visa_codes)
+    """Visa categories with repeatable ids, loaded into the visa table."""
+    return _load_dimension(spark, schemas.VISA,
+                           tables.dim_visa(RawTables(spark, data_dir).visa_codes))
 
 
 def dim_airport(spark: SparkSession, data_dir: str) -> DataFrame:

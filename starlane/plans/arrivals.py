@@ -247,7 +247,9 @@ def late_arrival_report(arrivals: DataFrame) -> DataFrame:
     yr, mon = F.col("i94yr").try_cast("int"), F.col("i94mon").try_cast("int")
     rows = arrivals.select(yr.alias("i94yr"), mon.alias("i94mon"),
                            sas_day_to_date("arrdate").alias("arrival"))
-    rows = rows.withColumn("month_start", F.make_date("i94yr", "i94mon", F.lit(1)))
+    valid = F.col("i94mon").between(1, 12) & F.col("i94yr").between(1, 9999)
+    rows = rows.withColumn("month_start",
+                           F.when(valid, F.make_date("i94yr", "i94mon", F.lit(1))))
     late = F.col("arrival") < F.col("month_start")
     return rows.groupBy("i94yr", "i94mon").agg(
         F.count(F.lit(1)).alias("rows"),
