@@ -101,27 +101,51 @@ def choose_stay_groups(train: DataFrame, min_rows: int = 100, depth: int = 3,
     """
     fit, valid = train.where((F.col("cicid") % TEST_MODULUS) != 1), \
         train.where((F.col("cicid") % TEST_MODULUS) == 1)
-    fit, valid = fit.cache(), valid.cache()
     chain = [["visatype"]]
     best = _mae(_predict(valid, fit, chain, min_rows))
     for _ in range(depth):
-        tried = []
-        for f in FEATURES:
-            if f in chain[-1]:
-                continue
-            cand = chain + [chain[-1] + [f]]
-            tried.append((_mae(_predict(valid, fit, cand, min_rows)), cand))
-        if not tried:
+        candidates = [f for f in FEATURES if f not in chain[-1]]
+        if not candidates:
             break
-        score, cand = min(tried, key=lambda t: t[0])
+        scores = _refinement_errors(fit, valid, chain, candidates, min_rows)
+        score, feature = min((scores[i], f) for i, f in enumerate(candidates))
         if score > best * (1.0 - min_gain):
             break
-        best, chain = score, cand
-    fit.unpersist()
-    valid.unpersist()
+        best, chain = score, chain + [chain[-1] + [feature]]
     return chain
 
 
+def _group_key(cols: list[str]) -> F.Column:
+    """One text key per combination of values, nulls included."""
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
+                                   for c in cols])
+
+
+def _refinement_errors(fit: DataFrame, valid: DataFrame, chain: list[list[str]],
+                       candidates: list[str], min_rows: int) -> dict[int, float]:
+    """Validation error of refining the finest grouping by each candidate, in one pass.
+
+    Every row is expanded once per candidate (candidate number, group key), so
+    the medians of all candidate groupings come from one aggregation and all
+    validation errors from one join and one aggregation.
+    """
+    finest = chain[-1]
+
+    def expand(df: DataFrame, *keep: str) -> DataFrame:
+        keyed = F.array(*[F.struct(F.lit(i).alias("cand"), _group_key(finest + [f]).alias("k"))
+                          for i, f in enumerate(candidates)])
+        return df.select(*keep, F.explode(keyed).alias("_c")).select(*keep, "_c.cand", "_c.k")
+
+    medians = expand(fit, "nights").groupBy("cand", "k").agg(
+        F.median("nights").alias("_m"), F.count(F.lit(1)).alias("_n"))
+    current = _predict(valid, fit, chain, min_rows).withColumnRenamed("predicted_nights", "_base")
+    scored = expand(current, "nights", "_base").join(medians, ["cand", "k"], "left")
+    pred = F.when(F.col("_n") >= min_rows, F.col("_m")).otherwise(F.col("_base"))
+    errors = scored.groupBy("cand").agg(F.avg(F.abs(F.greatest(pred, F.lit(0.0))
+                                                     - F.col("nights"))).alias("mae"))
+    return {r["cand"]: r["mae"] for r in errors.collect()}
+
+
 def stay_length_model(clean: DataFrame, min_rows: int = 100) -> DataFrame:
     """Predicted nights for every held-out arrival (cicid divisible by 5)."""
     stays = _features(_nights(clean))

@@ -132,3 +132,25 @@ def test_stratified_sample_rates_and_repeatability(spark, mid_dir):
         n = sizes.get(visa, 0)
         assert abs(kept.get(visa, 0) - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 1
     assert set(kept) <= {1.0, 2.0, 3.0}
+
+
+def test_stay_model_learns_a_real_signal(spark):
+    # Made-up stays: nights depend on the travel mode far more than on the visa class.
+    import random
+    rng = random.Random(3)
+    rows = []
+    for cicid in range(1, 6001):
+        mode = rng.choice([1, 2, 3])
+        nights = {1: 5, 2: 30, 3: 90}[mode] + rng.randint(0, 3)
+        rows.append((cicid, "B2", mode, 20454, 20454 + nights, 1461283200, 30, 2, "F"))
+    df = spark.createDataFrame(rows, "cicid long, visatype string, i94mode int, arrdate int, "
+                                     "depdate int, start_time long, i94bir int, i94visa int, "
+                                     "gender string") \
+        .withColumn("i94res", F.lit(None).cast("int")).withColumn("i94cit", F.lit(None).cast("int")) \
+        .withColumn("i94port", F.lit("NYC"))
+    stays = models._features(models._nights(df))
+    train, _ = models.split_test(stays)
+    assert ["visatype", "i94mode"] in models.choose_stay_groups(train)
+    pred = models.stay_length_model(df).collect()
+    mae = sum(abs(p["predicted_nights"] - p["actual_nights"]) for p in pred) / len(pred)
+    assert mae < 3
