@@ -31,9 +31,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     for _ in range(max_rounds):
         key_min = links.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
         node_min = links.join(key_min, "k").groupBy("n").agg(F.min("kc").alias("nc"))
-        updated = (labels.join(node_min, "n", "left")
-                   .select("n", F.least("c", F.coalesce("nc", "c")).alias("c"),
-                           (F.col("nc") < F.col("c")).alias("_changed"))
+        moved = labels.join(node_min, "n", "left") \
+            .select("n", F.least("c", F.coalesce("nc", "c")).alias("c"), F.col("c").alias("_old"))
+        # Shortcut: a node also takes its label's label (still in its component),
+        # which halves label chains each round.
+        hop = moved.select(F.col("n").alias("c"), F.col("c").alias("cc"))
+        updated = (moved.join(hop, "c", "left")
+                   .select("n", F.least("c", F.coalesce("cc", "c")).alias("c"), "_old")
+                   .withColumn("_changed", F.col("c") < F.col("_old"))
+                   .drop("_old")
                    .checkpoint())
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("n", "c")

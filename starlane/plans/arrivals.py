@@ -362,16 +362,15 @@ def approx_top_airlines(arrivals: DataFrame, support: float = 0.02) -> DataFrame
 
     Counts come from a partial (map-side) hash aggregation, so each task
     ships one counter per carrier it saw; the counts are therefore exact,
-    well within the tolerance of a heavy-hitters sketch. The share threshold
-    is applied over the per-carrier rows, whose number is bounded by the
-    carrier list.
+    well within the tolerance of a heavy-hitters sketch. The total is a
+    scalar subquery, evaluated once, so no step gathers the carriers into
+    one partition.
     """
     per = (arrivals.where(F.col("airline").isNotNull())
            .groupBy("airline").agg(F.count(F.lit(1)).alias("est_arrivals")))
-    total = F.sum("est_arrivals").over(Window.partitionBy())
-    return (per.withColumn("_total", total)
-            .where(F.col("est_arrivals") >= F.lit(support) * F.col("_total"))
-            .select("airline", "est_arrivals"))
+    total = per.agg(F.sum("est_arrivals")).scalar()
+    return per.where(F.col("est_arrivals") >= F.lit(support) * total) \
+        .select("airline", "est_arrivals")
 
 
 def sample_arrivals_by_visa(arrivals: DataFrame, seed: int = 42,
