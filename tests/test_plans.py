@@ -7,6 +7,8 @@ import contextlib
 import io
 
 from starlane import jobs
+from starlane.plans import tables
+from starlane.sources.tables import RawTables
 
 
 def _plan(df) -> str:
@@ -28,7 +30,8 @@ def test_builders_and_reports_stay_in_the_jvm(spark, small_dir):
 
 
 def test_cleaning_pushes_the_address_filter_and_prunes(spark, small_dir):
-    plan = _plan(jobs.dim_time(spark, small_dir))
+    clean = tables.clean_immigration(RawTables(spark, small_dir).arrivals)
+    plan = _plan(tables.dim_time(clean))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("IsNotNull(i94addr)" in line for line in pushed)
     assert "ReadSchema: struct<arrdate:double,i94addr:string>" in plan
