@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from starlane.functions.dates import (admitted_until, epoch_to_date, file_date, iso_weekday,
                                       sas_day_to_date, sas_day_to_epoch)

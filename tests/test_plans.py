@@ -43,3 +43,11 @@ def test_lookups_are_broadcast_and_fact_is_aggregated_first(spark, small_dir):
     assert "SortMergeJoin" not in plan
     star = _plan(jobs.star_join(spark, small_dir))
     assert "BroadcastHashJoin" in star
+
+
+def test_reports_combine_on_the_map_side(spark, small_dir):
+    for name in ("arrival_summary", "top_ports_by_country", "airline_share_by_port",
+                 "arrival_cube", "value_counts", "approx_distinct_countries_per_port",
+                 "duplicate_record_report", "stay_length_stats"):
+        plan = _plan(getattr(jobs, name)(spark, small_dir))
+        assert "partial_" in plan, name
