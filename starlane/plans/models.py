@@ -25,9 +25,10 @@ import datetime as _dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlane.functions.dates import epoch_to_date
@@ -194,18 +195,16 @@ def departure_missing_model(clean: DataFrame, reg: float = 0.01) -> DataFrame:
 
 
 def auc(scored: DataFrame, score: str = "score", label: str = "missing") -> float:
-    """Area under the ROC curve (ties count half), computed with rank sums."""
-    ranked = scored.select(F.col(score).alias("s"), F.col(label).cast("int").alias("y")) \
-        .groupBy("s").agg(F.sum("y").alias("pos"), F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    # The ranked table has one row per distinct score; its size is bounded by
-    # the distinct scores, not the rows.
-    r = ranked.withColumn("neg_below", F.coalesce(F.sum(F.col("n") - F.col("pos")).over(w),
-                                                  F.lit(0)))
-    agg = r.agg(F.sum(F.col("pos") * (F.col("neg_below") + (F.col("n") - F.col("pos")) / 2.0)),
-                F.sum("pos"), F.sum(F.col("n") - F.col("pos"))).first()
-    good, pos, neg = agg
-    return float(good) / (pos * neg) if pos and neg else 0.5
+    """Exact area under the ROC curve of ``score`` against ``label`` (ties count half).
+
+    Spark ML's evaluator sorts the distinct scores across the cluster and
+    sums the curve per partition; ``numBins=0`` keeps every threshold.
+    """
+    rows = scored.select(F.col(score).cast("double").alias("_s"),
+                         F.col(label).cast("double").alias("_y"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="_s", labelCol="_y",
+                                              metricName="areaUnderROC", numBins=0)
+    return float(evaluator.evaluate(rows))
 
 
 def departure_baseline_scores(clean: DataFrame) -> DataFrame:
