@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starlane.operators.keys import assign_ids
+
 
 def profile_completeness(df: DataFrame) -> DataFrame:
     """One row per column: values present (neither null nor NaN), total rows, share.
@@ -34,14 +36,19 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
     ``rank`` orders values within their column by count descending, then by
     value (byte order). Rows are unpivoted in the scan stage and counted with a
-    map-side partial aggregation.
+    map-side partial aggregation. Ranks come from a range-partitioned
+    numbering of all (column, count, value) rows, so a column with very many
+    distinct values is ranked across the cluster rather than in one task.
     """
     long = df.select(*[F.col(c).cast("string").alias(c) for c in columns]) \
         .unpivot([], columns, "column_name", "value")
     counts = long.where(F.col("value").isNotNull()) \
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    numbered = assign_ids(counts.withColumn("_neg", -F.col("n")),
+                          ["column_name", "_neg", "value"], id_col="_pos")
+    firsts = numbered.groupBy("column_name").agg(F.min("_pos").alias("_first"))
+    return numbered.join(F.broadcast(firsts), "column_name").select(
+        "column_name", "value", "n", (F.col("_pos") - F.col("_first") + 1).cast("int").alias("rank"))
 
 
 def repeat_histogram(df: DataFrame, column: str) -> DataFrame:
