@@ -421,3 +421,9 @@ def visa_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrivals_by_destination_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.arrivals_by_destination_state(normalize_state(spark, data_dir))
+
+
+def port_state_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return reports.port_state_inflow(tables.clean_immigration(raw.arrivals),
+                                     tables.lookup_ports(raw.port_codes))

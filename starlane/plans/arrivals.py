@@ -278,13 +278,19 @@ def duplicate_record_report(arrivals: DataFrame) -> DataFrame:
         "latest_file_date")
 
 
-def in_state_arrivals(clean: DataFrame, ports: DataFrame) -> DataFrame:
-    """Per port, the share of arrivals whose first address is in the port's own state."""
-    labels = port_labels(ports).select(
+def port_states(ports: DataFrame) -> DataFrame:
+    """(i94port, port_state): the text after the last comma of the port's label, trimmed;
+    null when the label has no comma. The smallest label counts when a code has several."""
+    return port_labels(ports).select(
         F.col("code").alias("i94port"),
         F.when(F.col("label").contains(","),
                F.regexp_replace(F.regexp_extract("label", r",([^,]*)$", 1), r"^\s+|\s+$", ""))
         .alias("port_state"))
+
+
+def in_state_arrivals(clean: DataFrame, ports: DataFrame) -> DataFrame:
+    """Per port, the share of arrivals whose first address is in the port's own state."""
+    labels = port_states(ports)
     by_state = (clean.where(F.col("i94port").isNotNull())
                 .groupBy("i94port", "i94addr").agg(_arrivals()))
     joined = by_state.join(labels, "i94port", "left")
@@ -647,6 +653,31 @@ def arrivals_by_destination_state(normalized: DataFrame) -> DataFrame:
                     .alias("share"))
 
 
+def port_state_inflow(clean: DataFrame, ports: DataFrame) -> DataFrame:
+    """Arrivals per state of the port of entry and arrival month, with the ports used.
+
+    Set beside the destination-state view, it shows where travellers enter
+    against where they go. Unlisted ports fall under a null state.
+    """
+    day = epoch_to_date("start_time")
+    per_port = clean.groupBy(F.year(day).alias("year"), F.month(day).alias("month"),
+                             "i94port").agg(_arrivals())
+    joined = per_port.join(port_states(ports), "i94port", "left")
+    return joined.groupBy("year", "month", "port_state").agg(
+        F.sum("arrivals").cast("bigint").alias("arrivals"),
+        F.count_distinct("i94port").alias("ports"))
+
+
+PORT_STATE_INFLOW_SQL = f"""{_CLEAN},
+p AS (SELECT code, CASE WHEN contains(label, ',')
+                        THEN trim(regexp_extract(label, ',([^,]*)$', 1)) END AS port_state
+      FROM ({_PORT}))
+SELECT CAST(year({_DAY}) AS INTEGER) AS year, CAST(month({_DAY}) AS INTEGER) AS month,
+       p.port_state, CAST(sum(count) AS BIGINT) AS arrivals, count(DISTINCT c.i94port) AS ports
+FROM clean c LEFT JOIN p ON c.i94port = p.code
+GROUP BY ALL
+"""
+
 VISA_CLASS_MIX_SQL = f"""{_CLEAN},
 g AS (SELECT CAST(year({_DAY}) AS INTEGER) AS year, CAST(month({_DAY}) AS INTEGER) AS month,
              i94visa, visatype, CAST(sum(count) AS BIGINT) AS arrivals FROM clean GROUP BY ALL)

@@ -32,6 +32,7 @@ CASES = [
     ("destination_climate", reports.DESTINATION_CLIMATE_SQL),
     ("decode_dates", reports.DECODE_DATES_SQL),
     ("visa_class_mix", reports.VISA_CLASS_MIX_SQL),
+    ("port_state_inflow", reports.PORT_STATE_INFLOW_SQL),
     ("arrivals_by_destination_state", reports.ARRIVALS_BY_DESTINATION_STATE_SQL),
     ("profile_completeness", profiling.PROFILE_COMPLETENESS_SQL),
     ("value_counts", profiling.VALUE_COUNTS_SQL),
