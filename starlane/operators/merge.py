@@ -6,9 +6,9 @@ split and any order, or merged again after a restart, give the same table.
 
 The table is stored partitioned by a hash bucket of the key. A merge reads
 only the buckets its batch touches (dynamic partition pruning on the bucket
-column), picks one version per key with a partial aggregation, stages the
-result and overwrites just those bucket folders (dynamic partition
-overwrite); every other bucket is left as it is.
+column), picks one version per key with a partial aggregation and
+overwrites just those bucket folders (dynamic partition overwrite); every
+other bucket is left as it is.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlane.session import ensure_checkpoint_dir
-
 BUCKET = "_bucket"
 
 
@@ -71,13 +69,12 @@ class CurrentTable:
         touched = rows.select(BUCKET).distinct()
         existing = self.read().join(touched, BUCKET, "left_semi")
         merged = pick_latest(existing.unionByName(rows), self.key, self.order)
-        # The merged rows are checkpointed to the shared checkpoint folder, so the
-        # overwrite below no longer reads the folders it replaces.
-        ensure_checkpoint_dir(self.spark)
-        # Rebalancing by bucket writes one file per bucket (more when AQE splits a
-        # large one) instead of one per task and bucket.
-        (merged.checkpoint()
-         .select(*self.schema.fieldNames(), BUCKET)
+        # A dynamic overwrite stages the new bucket files and swaps them in only
+        # when the job commits, so reading the touched buckets in the same job is
+        # safe and a retried task still finds the old files. Rebalancing by bucket
+        # writes one file per bucket (more when AQE splits a large one) instead of
+        # one per task and bucket.
+        (merged.select(*self.schema.fieldNames(), BUCKET)
          .hint("rebalance", BUCKET)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
