@@ -53,7 +53,8 @@ def referential_integrity_report(clean: DataFrame, known: DataFrame) -> DataFram
         .unpivot([], checked, "column_name", "value")
     counts = long.where(F.col("value").isNotNull()) \
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(known, ["column_name", "value"], "left_anti")
+    # ``known`` holds only the fixed-size code lists, so it is broadcast.
+    return counts.join(F.broadcast(known), ["column_name", "value"], "left_anti")
 
 
 def validate_arrivals(arrivals: DataFrame, country: DataFrame, ports: DataFrame,

@@ -57,7 +57,10 @@ def decode_codes(clean: DataFrame, country: DataFrame, ports: DataFrame,
                                      F.col("label").alias("port_label"))
     vis = visa_names(visa).select(F.col("code").alias("i94visa"),
                                   F.col("description").alias("visa_label"))
-    mode = modes.select(F.col("code").alias("i94mode"), F.col("label").alias("mode_label"))
+    # The travel-mode list has four fixed rows; an in-memory list carries no size
+    # estimate, so it is broadcast explicitly.
+    mode = F.broadcast(modes.select(F.col("code").alias("i94mode"),
+                                    F.col("label").alias("mode_label")))
     return (clean.select("cicid", "i94cit", "i94res", "i94port", "i94visa", "i94mode")
             .join(cit, "i94cit", "left").join(res, "i94res", "left")
             .join(port, "i94port", "left").join(vis, "i94visa", "left")
