@@ -62,7 +62,8 @@ class DistinctRowStore:
     """Distinct raw arrival rows seen so far, stored partitioned by ``partition_by``.
 
     ``partition_by`` maps partition column names to expressions over the raw
-    columns; stored rows carry the raw columns plus those partition columns.
+    columns; stored rows carry the raw columns plus any partition column that
+    is not a raw column itself.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: dict[str, F.Column]):
@@ -71,7 +72,8 @@ class DistinctRowStore:
         self.partition_by = partition_by
 
     def with_partitions(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*RAW, *[e.alias(n) for n, e in self.partition_by.items()])
+        extra = [e.alias(n) for n, e in self.partition_by.items() if n not in RAW]
+        return rows.select(*RAW, *extra)
 
     def read(self, like: DataFrame) -> DataFrame:
         try:
@@ -100,7 +102,7 @@ def ingest_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
 
     The data set is partitioned by i94yr and i94mon; returns it read back.
     """
-    store = DistinctRowStore(spark, target, {"_yr": F.col("i94yr"), "_mon": F.col("i94mon")})
+    store = DistinctRowStore(spark, target, {"i94yr": F.col("i94yr"), "i94mon": F.col("i94mon")})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.add(batch)
