@@ -11,7 +11,7 @@ leaves every other month untouched.
 
 from __future__ import annotations
 
-import contextlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,20 +25,6 @@ from starlane.plans import tables
 from starlane.schemas import (AIRPORT, COUNTRY, IMMIGRATION, POPULATION, STAGING, TIME,
                               VISA, WAREHOUSE_TABLES, TableSpec, ddl)
 
-OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
-
-@contextlib.contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    """Overwrite only the partitions a write produces, for the duration of the block."""
-    previous = spark.conf.get(OVERWRITE_MODE)
-    spark.conf.set(OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(OVERWRITE_MODE, previous)
-
-
 def validated(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows with the sorted list of the table's rules they break."""
     return df.withColumn("reasons", reasons(table_rules(spec.required, spec.limits)))
@@ -69,7 +55,10 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{self.root}/_database'")
         for spec in WAREHOUSE_TABLES:
+            # Partitioned tables overwrite only the partitions a write produces
+            # (a table option, so the session's own setting is left alone).
             parts = (f" PARTITIONED BY ({', '.join(spec.partitioned_by)})"
+                     f" OPTIONS ('partitionOverwriteMode' = 'dynamic')"
                      if spec.partitioned_by else "")
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec)} "
                            f"({ddl(spec.stored_columns)}) USING parquet{parts} "
@@ -100,8 +89,7 @@ class Warehouse:
     def replace_partitions(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace only the partitions ``df`` holds rows for."""
         rows = self._conform(df, spec).hint("rebalance", *spec.partitioned_by)
-        with _dynamic_overwrite(self.spark):
-            rows.write.insertInto(self.name(spec), overwrite=True)
+        rows.write.insertInto(self.name(spec), overwrite=True)
 
     def quarantine(self, label: str) -> str:
         return f"{self.root}/_quarantine/{label}"
@@ -210,15 +198,29 @@ def build(warehouse: Warehouse, arrivals: DataFrame, airport_codes: DataFrame,
     """
     spark = warehouse.spark
     warehouse.create_tables()
-    tables.clean_immigration(arrivals).write.mode("overwrite").parquet(published_clean)
-    clean = spark.read.parquet(published_clean)
-    staged = warehouse.stage(clean)
-    warehouse.load_fact_replace_months(warehouse.table(STAGING))
-    warehouse.rebuild_time()
-    warehouse.replace(COUNTRY, tables.dim_country(country_codes))
-    warehouse.replace(VISA, tables.dim_visa(visa_codes))
-    air = warehouse.load_dimension(AIRPORT, tables.dim_airport(airport_codes))
-    pop = warehouse.load_dimension(POPULATION, tables.dim_population(city_demographics))
+
+    def arrivals_branch() -> LoadResult:
+        tables.clean_immigration(arrivals).write.mode("overwrite").parquet(published_clean)
+        result = warehouse.stage(spark.read.parquet(published_clean))
+        warehouse.load_fact_replace_months(warehouse.table(STAGING))
+        warehouse.rebuild_time()
+        return result
+
+    def code_lists_branch() -> None:
+        warehouse.replace(COUNTRY, tables.dim_country(country_codes))
+        warehouse.replace(VISA, tables.dim_visa(visa_codes))
+
+    # The branches touch different tables; submitted from separate threads,
+    # their Spark jobs share the cluster instead of queueing behind each other.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fact_load = pool.submit(arrivals_branch)
+        lists_load = pool.submit(code_lists_branch)
+        air_load = pool.submit(warehouse.load_dimension, AIRPORT,
+                               tables.dim_airport(airport_codes))
+        pop_load = pool.submit(warehouse.load_dimension, POPULATION,
+                               tables.dim_population(city_demographics))
+        staged, air, pop = fact_load.result(), air_load.result(), pop_load.result()
+        lists_load.result()
 
     def refused_count(df: DataFrame):
         return df.agg(F.count(F.lit(1)).alias("n"))
