@@ -152,3 +152,30 @@ def test_merge_in_batches_equals_merge_at_once(spark, small_dir, tmp_path):
     assert normalized([tuple(r) for r in table.current().collect()]) == once
     corrections.merge_arrival_corrections(table, raw.where(raw.i94mon == 5.0))
     assert normalized([tuple(r) for r in table.current().collect()]) == once
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_label_revision_diff_matches_scanner(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    rows = sorted(con.execute(
+        f"SELECT file_name, text FROM '{os.path.join(data_dir, 'label_texts.parquet')}'").fetchall())
+    per_file = []
+    for f, t in rows:
+        labels_of = {}
+        for _, fmt, code, label in _parse_labels(f, t):
+            key = (fmt, code)
+            labels_of[key] = min(labels_of.get(key, label), label)
+        per_file.append(labels_of)
+    old, new = per_file[0], per_file[-1]
+    expected = []
+    for key in set(old) | set(new):
+        a, b = old.get(key), new.get(key)
+        if a is None:
+            expected.append((*key, "added", None, b))
+        elif b is None:
+            expected.append((*key, "removed", a, None))
+        elif a != b:
+            expected.append((*key, "relabelled", a, b))
+    actual = [tuple(r) for r in jobs.label_revision_diff(spark, data_dir).collect()]
+    assert normalized(actual) == normalized(expected)

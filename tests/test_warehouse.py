@@ -145,3 +145,15 @@ def test_fact_load_from_sql(spark, small_dir):
     wh.load_fact_sql(f"SELECT * FROM {wh.name(schemas.STAGING)} WHERE i94visa = 2")
     assert wh.table(schemas.IMMIGRATION).count() == \
         wh.table(schemas.STAGING).where("i94visa = 2").count()
+
+
+def test_counts_and_checks_agree_with_the_build(spark, small_dir):
+    build = {r["table_name"]: r for r in jobs.build_warehouse(spark, small_dir).collect()}
+    counts = {r["table_name"]: r["row_count"] for r in jobs.table_row_counts(spark, small_dir).collect()}
+    assert counts == {name: r["loaded"] for name, r in build.items()}
+    checks = jobs.check_not_empty(spark, small_dir).collect()
+    assert len(checks) == 6 and all(r["passed"] and r["non_null"] >= 1 for r in checks)
+    assert {r["table_name"] for r in checks} == set(build) - {"staging_immigration"}
+    staged = jobs.stage_immigration(spark, small_dir)
+    assert build["staging_immigration"]["loaded"] == staged.where(F.size("reasons") == 0).count()
+    assert build["staging_immigration"]["rejected"] == staged.where(F.size("reasons") > 0).count()
