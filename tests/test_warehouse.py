@@ -157,3 +157,14 @@ def test_counts_and_checks_agree_with_the_build(spark, small_dir):
     staged = jobs.stage_immigration(spark, small_dir)
     assert build["staging_immigration"]["loaded"] == staged.where(F.size("reasons") == 0).count()
     assert build["staging_immigration"]["rejected"] == staged.where(F.size("reasons") > 0).count()
+
+
+def test_reset_drops_and_recreates_the_tables(spark):
+    wh = jobs.new_warehouse(spark)
+    names = {r.name for r in spark.catalog.listTables(wh.database)}
+    assert names == {s.name for s in schemas.WAREHOUSE_TABLES}
+    wh.drop_tables()
+    assert spark.catalog.listTables(wh.database) == []
+    wh.create_tables()
+    assert {r.name for r in spark.catalog.listTables(wh.database)} == names
+    assert all(wh.table(s).count() == 0 for s in schemas.WAREHOUSE_TABLES)
