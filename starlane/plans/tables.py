@@ -86,15 +86,22 @@ def parse_visa_codes(visa_codes: DataFrame) -> DataFrame:
         .where(F.col("code").isNotNull())
 
 
+# Code lists have a fixed size (a few hundred rows), so their ids are numbered
+# in a single range partition instead of one per shuffle partition.
+CODE_LIST_PARTITIONS = 1
+
+
 def dim_country(country_codes: DataFrame) -> DataFrame:
     """Every country code that reads as an integer, with a repeatable 0-based id."""
-    return assign_ids(parse_country_codes(country_codes), ["code", "country"]) \
+    return assign_ids(parse_country_codes(country_codes), ["code", "country"],
+                      partitions=CODE_LIST_PARTITIONS) \
         .select(F.col("id").cast("int"), "code", "country")
 
 
 def dim_visa(visa_codes: DataFrame) -> DataFrame:
     """Every visa category code with its description and a repeatable 0-based id."""
-    return assign_ids(parse_visa_codes(visa_codes), ["code", "description"]) \
+    return assign_ids(parse_visa_codes(visa_codes), ["code", "description"],
+                      partitions=CODE_LIST_PARTITIONS) \
         .select(F.col("id").cast("int"), "code", "description")
 
 
