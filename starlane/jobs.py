@@ -485,3 +485,8 @@ def port_state_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return reports.port_state_inflow(tables.clean_immigration(raw.arrivals),
                                      tables.lookup_ports(raw.port_codes))
+
+
+def stay_length_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights stayed per country of residence and visa category."""
+    return reports.stay_length_by_country(_clean(spark, data_dir))

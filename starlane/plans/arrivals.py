@@ -218,6 +218,18 @@ def stay_length_stats(clean: DataFrame) -> DataFrame:
         F.max("nights").cast("int").alias("max_nights"))
 
 
+def stay_length_by_country(clean: DataFrame) -> DataFrame:
+    """Nights stayed per country of residence and visa category: count, mean, median, p90.
+
+    Shows which markets stay longest; percentiles are exact (one counter per
+    distinct nights value, so memory stays bounded for a hot country).
+    """
+    return _nights(clean).groupBy("i94res", "i94visa").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("nights").alias("mean_nights"),
+        _percentile_disc(0.5, "nights").cast("int").alias("median_nights"),
+        _percentile_disc(0.9, "nights").cast("int").alias("p90_nights"))
+
+
 def approx_stay_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of nights per visa class."""
     q = F.percentile_approx("nights", [0.5, 0.9, 0.99], accuracy)
@@ -678,6 +690,16 @@ FROM clean c LEFT JOIN p ON c.i94port = p.code
 GROUP BY ALL
 """
 
+STAY_LENGTH_BY_COUNTRY_SQL = f"""{_CLEAN},
+s AS (SELECT i94res, i94visa, depdate - arrdate AS nights FROM clean
+      WHERE arrdate IS NOT NULL AND depdate IS NOT NULL AND depdate >= arrdate),
+c AS (SELECT *, cume_dist() OVER (PARTITION BY i94res, i94visa ORDER BY nights) AS cd FROM s)
+SELECT i94res, i94visa, count(*) AS n, avg(nights) AS mean_nights,
+       CAST(min(nights) FILTER (WHERE cd >= 0.5) AS INTEGER) AS median_nights,
+       CAST(min(nights) FILTER (WHERE cd >= 0.9) AS INTEGER) AS p90_nights
+FROM c GROUP BY i94res, i94visa
+"""
+
 VISA_CLASS_MIX_SQL = f"""{_CLEAN},
 g AS (SELECT CAST(year({_DAY}) AS INTEGER) AS year, CAST(month({_DAY}) AS INTEGER) AS month,
              i94visa, visatype, CAST(sum(count) AS BIGINT) AS arrivals FROM clean GROUP BY ALL)
