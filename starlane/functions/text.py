@@ -19,7 +19,3 @@ def as_int_code(c) -> Column:
     """Trimmed code text read as an integer; null when it is not one."""
     return F.when(strip(c).rlike(r"^[+-]?[0-9]+$"), strip(c).try_cast("int"))
 
-
-def digits(c) -> Column:
-    """An integer-valued column rendered as its digits (no decimal point)."""
-    return _col(c).try_cast("bigint").cast("string")

@@ -15,9 +15,6 @@ from starlane.functions.text import as_int_code, strip
 from starlane.operators.keys import assign_ids
 from starlane.schemas import STAGING_COLUMNS
 
-# Arrival columns the cleaned rows do not carry.
-DROPPED_ARRIVAL_COLUMNS = ("occup", "entdepu", "insnum")
-
 # Airport types the airport dimension keeps.
 AIRPORT_TYPES = ("small_airport", "medium_airport", "large_airport")
 
@@ -45,11 +42,6 @@ def clean_immigration(arrivals: DataFrame) -> DataFrame:
     return kept.select(*out)
 
 
-def with_arrival_day(clean: DataFrame, name: str = "arrival_day") -> DataFrame:
-    """Add the UTC calendar date of ``start_time``."""
-    return clean.withColumn(name, epoch_to_date("start_time"))
-
-
 def dim_time(clean: DataFrame) -> DataFrame:
     """One row per distinct arrival ``start_time`` with its calendar fields.
 

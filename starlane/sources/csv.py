@@ -22,9 +22,6 @@ from starlane.schemas import (AIRPORT_COLUMNS, CODE_LIST_COLUMNS, DEMOGRAPHIC_CO
 
 LATIN_1 = "ISO-8859-1"
 
-# Code lists and the name each is reported under.
-CODE_LISTS = ("country", "port", "state", "visa")
-
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(struct(AIRPORT_COLUMNS))

@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from starlane.functions.dates import (admitted_until, epoch_to_date, file_date, iso_weekday,
-                                      sas_day_to_date, sas_day_to_epoch)
+from starlane.functions.dates import (admitted_until, epoch_to_date, epoch_to_timestamp,
+                                      file_date, iso_weekday, sas_day_to_date, sas_day_to_epoch)
 from starlane.functions.text import as_int_code, strip
 from starlane.plans import tables
 from starlane.schemas import ARRIVAL_SCHEMA
@@ -107,3 +107,14 @@ def test_population_dedup_then_fill(spark):
                    ("SS", "A", "S", 30.5, 10, 11, 21, 0, 5, 2.5),
                    ("SS", "C", "S", 40.0, None, 7, 5, 0, 0, 0.0)]
     assert tables.city_race_counts(df).count() == 5
+
+
+def test_epoch_seconds_to_timestamps(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        df = spark.createDataFrame([(1461283200,), (None,)], "s long")
+        got = [r[0] for r in df.select(epoch_to_timestamp("s")).collect()]
+        assert got == [dt.datetime(2016, 4, 22, 0, 0), None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

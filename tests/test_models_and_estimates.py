@@ -38,6 +38,8 @@ def test_stay_model_not_worse_than_visa_median(spark, clean):
     base = sum(abs(med.get(p["visatype"], overall) - p["actual_nights"]) for p in pred) / len(pred)
     model = sum(abs(p["predicted_nights"] - p["actual_nights"]) for p in pred) / len(pred)
     assert all(p["predicted_nights"] >= 0 for p in pred)
+    model_mae, base_mae = models.stay_baseline_mae(clean)
+    assert model_mae <= base_mae + 1e-9
     assert len(pred) == sum(1 for r in rows if r["cicid"] % 5 == 0)
     assert model <= base + 1e-9
 
