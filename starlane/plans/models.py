@@ -25,7 +25,7 @@ import datetime as _dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -218,22 +218,40 @@ def departure_baseline_scores(clean: DataFrame) -> DataFrame:
 
 # Climate clusters -----------------------------------------------------------
 
-def city_climate_clusters(temps: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+def city_climate_clusters(temps: DataFrame, k: int | None = None, seed: int = 7,
+                          candidates: tuple[int, ...] = (3, 4, 5, 6, 7, 8)) -> DataFrame:
     """Climate type of every place from its twelve monthly temperature normals.
 
     Months without a normal take the place's mean normal; places with no
-    measured temperature at all get no cluster.
+    measured temperature at all get no cluster. Without ``k`` the number of
+    types is the candidate with the best silhouette score. The feature table
+    holds one row per place, so it is cached while the candidates are fitted.
     """
     normals = temperature_monthly_normals(temps)
     wide = normals.groupBy(*PLACE).pivot("month", list(range(1, 13))).agg(F.first("normal"))
     months = [str(m) for m in range(1, 13)]
-    mean = sum(F.coalesce(F.col(m), F.lit(0.0)) for m in months) / \
-        sum(F.col(m).isNotNull().cast("int") for m in months)
+    mean = F.try_divide(sum(F.coalesce(F.col(m), F.lit(0.0)) for m in months),
+                        sum(F.col(m).isNotNull().cast("double") for m in months))
     filled = wide.withColumn("_mean", mean).where(F.col("_mean").isNotNull()) \
         .select(*PLACE, *[F.coalesce(F.col(m), F.col("_mean")).alias(f"m{m}") for m in months])
     vec = VectorAssembler(inputCols=[f"m{m}" for m in months], outputCol="features") \
-        .transform(filled)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+        .transform(filled).cache()
+    places = vec.count()
+
+    def fit(n: int):
+        return KMeans(k=n, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+
+    if k is None:
+        scorer = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
+        usable = [n for n in candidates if n < places] or [max(1, min(places, 2))]
+        scored = []
+        for n in usable:
+            model = fit(n)
+            score = scorer.evaluate(model.transform(vec)) if n > 1 else 0.0
+            scored.append((score, -n, model))
+        model = max(scored, key=lambda t: (t[0], t[1]))[2]
+    else:
+        model = fit(k)
     out = model.transform(vec)
     annual = sum(F.col(f"m{m}") for m in months) / 12.0
     return out.select(*PLACE, F.col("cluster").cast("int"), annual.alias("annual_mean"),

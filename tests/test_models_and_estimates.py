@@ -69,7 +69,7 @@ def test_climate_clusters_cover_measured_places(spark, mid_dir):
     measured = temps.where(F.col("AverageTemperature").isNotNull()) \
         .select("City", "Country", "Latitude", "Longitude").distinct().count()
     assert out.count() == measured
-    assert out.select("cluster").distinct().count() <= 5
+    assert 1 <= out.select("cluster").distinct().count() <= 8
 
 
 def test_forecast_backtest_beats_zero(spark, clean):
@@ -156,3 +156,20 @@ def test_stay_model_learns_a_real_signal(spark):
     pred = models.stay_length_model(df).collect()
     mae = sum(abs(p["predicted_nights"] - p["actual_nights"]) for p in pred) / len(pred)
     assert mae < 3
+
+
+def test_climate_clusters_separate_cold_from_hot_places(spark):
+    import datetime as dt
+    # Made-up places: three cold ones, three hot ones, one with a gap month.
+    rows = []
+    for city, base in (("C1", -10.0), ("C2", -11.0), ("C3", -9.5), ("H1", 30.0), ("H2", 29.0),
+                       ("H3", 31.0)):
+        for month in range(1, 13):
+            temp = None if (city == "C3" and month == 5) else base + (month % 3)
+            rows.append((dt.date(2000, month, 1), temp, 0.1, city, "Land", "1N", "1E"))
+    df = spark.createDataFrame(rows, "dt date, AverageTemperature double, "
+                                     "AverageTemperatureUncertainty double, City string, "
+                                     "Country string, Latitude string, Longitude string")
+    got = {r["City"]: r["cluster"] for r in models.city_climate_clusters(df, k=2).collect()}
+    assert got["C1"] == got["C2"] == got["C3"] != got["H1"] == got["H2"] == got["H3"]
+    assert models.city_climate_clusters(df).count() == 6
