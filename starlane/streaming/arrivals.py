@@ -85,23 +85,18 @@ class DistinctRowStore:
     def add(self, batch: DataFrame) -> DataFrame:
         """Append the batch's rows not stored yet; return the batch's touched partitions.
 
-        Rows are placed by a 96-bit fingerprint of the whole row: the batch is
-        shuffled once by it, de-duplicated within that placement, and anti-joined
-        on the fingerprint (then on every column, nulls equal) against the
-        touched stored partitions, which are the only other data shuffled.
+        Copies within the batch collapse in ``dropDuplicates``, whose partial
+        aggregation runs map-side, so a row repeated many times never lands
+        whole in one task. The remaining rows are anti-joined, every column
+        compared with nulls equal, against the stored rows of the touched
+        partitions only.
         """
-        base = self.with_partitions(batch)
-        cols = base.columns
+        rows = self.with_partitions(batch).dropDuplicates()
         keys = list(self.partition_by)
-
-        def fingerprint(df: DataFrame) -> DataFrame:
-            return df.withColumn("_fp", F.struct(F.xxhash64(*cols), F.hash(*cols)))
-
-        rows = fingerprint(base).repartition("_fp").dropDuplicates(["_fp", *cols])
         touched = rows.select(*keys).distinct()
-        stored = fingerprint(self.read(base).join(touched, keys, "left_semi"))
-        cond = [rows["_fp"] == stored["_fp"]] + [rows[c].eqNullSafe(stored[c]) for c in cols]
-        new = rows.join(stored, cond, "left_anti").drop("_fp")
+        stored = self.read(rows).join(touched, keys, "left_semi")
+        cond = [rows[c].eqNullSafe(stored[c]) for c in rows.columns]
+        new = rows.join(stored, cond, "left_anti")
         # Appended files stay invisible until the write commits, so the anti
         # join never sees rows of its own write.
         new.hint("rebalance", *keys).write.mode("append").partitionBy(*keys).parquet(self.path)
