@@ -490,3 +490,8 @@ def port_state_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_length_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights stayed per country of residence and visa category."""
     return reports.stay_length_by_country(_clean(spark, data_dir))
+
+
+def port_airline_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per port, carrier and month with the change from the month before."""
+    return reports.port_airline_monthly_trend(_clean(spark, data_dir))

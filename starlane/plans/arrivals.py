@@ -154,6 +154,24 @@ def monthly_growth_by_country(clean: DataFrame) -> DataFrame:
                      F.col("prev_arrivals").cast("double")).alias("growth"))
 
 
+def port_airline_monthly_trend(clean: DataFrame) -> DataFrame:
+    """Arrivals per port, carrier and arrival month with the change from the month before.
+
+    Follows carriers entering or leaving a port: ``prev_arrivals`` is null
+    when the carrier had no arrivals at the port in the preceding month.
+    The window runs over the aggregated months of one (port, carrier).
+    """
+    month_start = F.trunc(epoch_to_date("start_time"), "month")
+    g = (clean.where(F.col("i94port").isNotNull() & F.col("airline").isNotNull())
+         .groupBy("i94port", "airline", month_start.alias("month_start")).agg(_arrivals()))
+    w = Window.partitionBy("i94port", "airline").orderBy("month_start")
+    prev = F.when(F.lag("month_start").over(w) == F.add_months("month_start", -1),
+                  F.lag("arrivals").over(w))
+    return g.withColumn("prev_arrivals", prev).select(
+        "i94port", "airline", "month_start", "arrivals", "prev_arrivals",
+        (F.col("arrivals") - F.col("prev_arrivals")).alias("change"))
+
+
 def cumulative_arrivals_by_country(clean: DataFrame) -> DataFrame:
     """Daily arrivals per country of residence with the running total."""
     g = (clean.where(F.col("i94res").isNotNull())
@@ -700,6 +718,16 @@ SELECT i94res, i94visa, count(*) AS n, avg(nights) AS mean_nights,
 FROM c GROUP BY i94res, i94visa
 """
 
+PORT_AIRLINE_MONTHLY_TREND_SQL = f"""{_CLEAN},
+g AS (SELECT i94port, airline, CAST(date_trunc('month', {_DAY}) AS DATE) AS month_start,
+             CAST(sum(count) AS BIGINT) AS arrivals
+      FROM clean WHERE i94port IS NOT NULL AND airline IS NOT NULL GROUP BY ALL)
+SELECT g.i94port, g.airline, g.month_start, g.arrivals, p.arrivals AS prev_arrivals,
+       g.arrivals - p.arrivals AS change
+FROM g LEFT JOIN g p ON g.i94port = p.i94port AND g.airline = p.airline
+  AND p.month_start = CAST(g.month_start - INTERVAL 1 MONTH AS DATE)
+"""
+
 VISA_CLASS_MIX_SQL = f"""{_CLEAN},
 g AS (SELECT CAST(year({_DAY}) AS INTEGER) AS year, CAST(month({_DAY}) AS INTEGER) AS month,
              i94visa, visatype, CAST(sum(count) AS BIGINT) AS arrivals FROM clean GROUP BY ALL)

@@ -34,6 +34,7 @@ CASES = [
     ("visa_class_mix", reports.VISA_CLASS_MIX_SQL),
     ("port_state_inflow", reports.PORT_STATE_INFLOW_SQL),
     ("stay_length_by_country", reports.STAY_LENGTH_BY_COUNTRY_SQL),
+    ("port_airline_monthly_trend", reports.PORT_AIRLINE_MONTHLY_TREND_SQL),
     ("arrivals_by_destination_state", reports.ARRIVALS_BY_DESTINATION_STATE_SQL),
     ("profile_completeness", profiling.PROFILE_COMPLETENESS_SQL),
     ("value_counts", profiling.VALUE_COUNTS_SQL),
