@@ -495,3 +495,8 @@ def stay_length_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def port_airline_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per port, carrier and month with the change from the month before."""
     return reports.port_airline_monthly_trend(_clean(spark, data_dir))
+
+
+def age_mix_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age-group mix of arrivals per port of entry."""
+    return reports.age_mix_by_port(_clean(spark, data_dir))

@@ -60,6 +60,18 @@ def age_group_distribution(clean: DataFrame) -> DataFrame:
                     _share("arrivals", ["i94visa"]).alias("share"))
 
 
+def age_mix_by_port(clean: DataFrame) -> DataFrame:
+    """Age-group mix of arrivals per port of entry, with each group's share of the port.
+
+    Uses the same age groups as ``age_group_distribution``; null or negative
+    ages are 'unknown'.
+    """
+    g = clean.where(F.col("i94port").isNotNull()) \
+        .groupBy("i94port", age_group(F.col("i94bir")).alias("age_group")).agg(_arrivals())
+    return g.select("i94port", "age_group", "arrivals",
+                    _share("arrivals", ["i94port"]).alias("share"))
+
+
 def airline_share_by_port(clean: DataFrame) -> DataFrame:
     """Each carrier's arrivals and share of arrivals at each port of entry."""
     g = clean.groupBy("i94port", "airline").agg(_arrivals())
@@ -728,6 +740,18 @@ FROM g LEFT JOIN g p ON g.i94port = p.i94port AND g.airline = p.airline
   AND p.month_start = CAST(g.month_start - INTERVAL 1 MONTH AS DATE)
 """
 
+AGE_MIX_BY_PORT_SQL = f"""{_CLEAN},
+g AS (SELECT i94port,
+        CASE WHEN i94bir IS NULL OR i94bir < 0 THEN 'unknown' WHEN i94bir <= 17 THEN '0-17'
+             WHEN i94bir <= 24 THEN '18-24' WHEN i94bir <= 34 THEN '25-34'
+             WHEN i94bir <= 44 THEN '35-44' WHEN i94bir <= 54 THEN '45-54'
+             WHEN i94bir <= 64 THEN '55-64' ELSE '65+' END AS age_group,
+        CAST(sum(count) AS BIGINT) AS arrivals
+      FROM clean WHERE i94port IS NOT NULL GROUP BY ALL)
+SELECT i94port, age_group, arrivals,
+       arrivals / sum(arrivals) OVER (PARTITION BY i94port) AS share FROM g
+"""
+
 VISA_CLASS_MIX_SQL = f"""{_CLEAN},
 g AS (SELECT CAST(year({_DAY}) AS INTEGER) AS year, CAST(month({_DAY}) AS INTEGER) AS month,
              i94visa, visatype, CAST(sum(count) AS BIGINT) AS arrivals FROM clean GROUP BY ALL)

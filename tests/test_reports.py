@@ -35,6 +35,7 @@ CASES = [
     ("port_state_inflow", reports.PORT_STATE_INFLOW_SQL),
     ("stay_length_by_country", reports.STAY_LENGTH_BY_COUNTRY_SQL),
     ("port_airline_monthly_trend", reports.PORT_AIRLINE_MONTHLY_TREND_SQL),
+    ("age_mix_by_port", reports.AGE_MIX_BY_PORT_SQL),
     ("arrivals_by_destination_state", reports.ARRIVALS_BY_DESTINATION_STATE_SQL),
     ("profile_completeness", profiling.PROFILE_COMPLETENESS_SQL),
     ("value_counts", profiling.VALUE_COUNTS_SQL),
