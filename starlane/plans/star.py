@@ -2,10 +2,11 @@
 join and the flagship arrival summary.
 
 Fact-side work is aggregated before any join wherever the question allows it,
-so the joins meet one row per group instead of one per arrival. Dimensions are
-joined without hints: code lists are fixed-size files that Catalyst's size
-estimate broadcasts, while growing dimensions are left to Catalyst and AQE,
-which fall back to a shuffle join when they are too large to broadcast.
+so the joins meet one row per group instead of one per arrival. Code lists are
+fixed-size files that Catalyst's size estimate broadcasts (the in-memory
+travel-mode list carries no estimate and is broadcast explicitly); growing
+dimensions are left to Catalyst and AQE, which fall back to a shuffle join
+when they are too large to broadcast.
 """
 
 from __future__ import annotations
