@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.llm import decontamination, packing, sharding, token_files
+from starlane.llm import (decontamination, exact_dedup, language_id, lm_scoring, packing, sharding,
+                          token_files)
 from starlane.session import run_folder
 
 END_ID = 1
@@ -60,3 +61,25 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts; the one with the largest id is kept."""
+    found = exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+    return found.select(F.col("key").alias("doc_id"), F.col("keep").alias("keep_id"), "group_size",
+                        F.col("key").eqNullSafe(F.col("keep")).alias("kept"), "text_sha256")
+
+
+def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a trigram model of all other documents predicts each document."""
+    scored = lm_scoring.score_documents(_table(spark, data_dir, "documents"))
+    return scored.select(F.col("key").alias("doc_id"), "n_words", "log_score",
+                         F.try_divide("log_score", "n_words").alias("score_per_word"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw a fifth of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    model = language_id.train_on(docs.where(~F.col("held_out")))
+    return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
