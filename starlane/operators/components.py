@@ -1,53 +1,73 @@
-"""Connected components of records linked through shared keys.
-
-Records and keys form a bipartite graph. Each round every key takes the
-smallest label of its records and every record the smallest label of its
-keys (two aggregations, both with map-side partial aggregation, so a key
-shared by a third of all records costs one partial minimum per task rather
-than one task holding all of them). No pair of records is ever formed.
-Rounds repeat until no label changes; labels are checkpointed to the shared
-checkpoint folder each round so lineage stays short and a lost executor
-only costs the current round.
+"""Connected components of records linked in pairs or through shared keys.
+
+Links are rewired in alternating steps until every record points straight at
+the smallest record of its component. A large-star step links the larger
+neighbours of each record to its smallest neighbour, a small-star step does
+the same with the smaller ones. Paths shrink by a constant factor each time,
+so the number of rounds grows with the logarithm of the longest chain, and no
+pair of records is formed that the links did not already imply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlane.session import ensure_checkpoint_dir
+from starlane.session import stored
+
+
+def _rekeyed(column: str) -> Column:
+    """The column's own value, without the partitioning that an aggregation left on it.
+
+    A join then shuffles both sides anew, which lets adaptive execution split
+    a key that holds a large share of the rows.
+    """
+    return F.element_at(F.array(column), 1)
+
+
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """(a, b, m): every link with the smallest record among ``a`` and all its neighbours."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+    return links.join(smallest.select(_rekeyed("a").alias("a"), "m"), "a") \
+        .select("a", "b", F.least("a", "m").alias("m"))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every record in ``links``, a table of pairs (a, b).
+
+    The component is the smallest record that links lead to. Pairs may repeat,
+    point either way or join a record to itself; pairs with a null are ignored.
+    """
+    current = stored(links.where("a is not null and b is not null")
+                     .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (_with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .unionByName(current.where("a = b")).distinct())
+        small = _with_smallest(large)
+        rewired = (small.select(F.col("b").alias("a"), F.col("m").alias("b"))
+                   .unionByName(small.select("a", F.col("m").alias("b"))).distinct())
+        current = stored(rewired, "links")
+        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return current.groupBy("a").agg(F.min("b").alias("b")).select(
+                F.col("a").alias("node"), F.col("b").alias("component"))
+        before = state
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         key: str = "key", max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has (``node``, ``key``) and
     links all nodes sharing a key. Returns (node, component).
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("c")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        key_min = links.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
-        node_min = links.join(key_min, "k").groupBy("n").agg(F.min("kc").alias("nc"))
-        moved = labels.join(node_min, "n", "left") \
-            .select("n", F.least("c", F.coalesce("nc", "c")).alias("c"), F.col("c").alias("_old"))
-        # Shortcut: a node also takes its label's label (still in its component),
-        # which halves label chains each round.
-        hop = moved.select(F.col("n").alias("c"), F.col("c").alias("cc"))
-        updated = (moved.join(hop, "c", "left")
-                   .select("n", F.least("c", F.coalesce("cc", "c")).alias("c"), "_old")
-                   .withColumn("_changed", F.col("c") < F.col("_old"))
-                   .drop("_old")
-                   .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("n", "c")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+    members = edges.select(F.col(key).alias("k"), F.col(node).alias("a"))
+    first = members.groupBy("k").agg(F.min("a").alias("b"))
+    links = members.join(first.select(_rekeyed("k").alias("k"), "b"), "k").select("a", "b")
+    found = linked_components(links)
+    return (nodes.select(F.col(node).alias("node")).distinct().join(found, "node", "left")
+            .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component")))
 
 
 def airport_code_components(airports: DataFrame) -> DataFrame:
