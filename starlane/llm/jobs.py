@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.llm import (decontamination, exact_dedup, language_id, lm_scoring, packing, sharding,
-                          token_files)
+from starlane.llm import (decontamination, exact_dedup, language_id, lm_scoring, ngram_join,
+                          packing, paragraph_dedup, sharding, token_files)
 from starlane.session import run_folder
 
 END_ID = 1
@@ -83,3 +83,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     model = language_id.train_on(docs.where(~F.col("held_out")))
     return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 85 percent of their four-word shingles."""
+    found = ngram_join.similar_documents(_table(spark, data_dir, "documents"), size=4, percent=85)
+    return found.select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs of 25 words or more that repeat another one, and where the one that stays is."""
+    found = paragraph_dedup.repeated_paragraphs(_table(spark, data_dir, "documents"))
+    return found.select(F.col("key").alias("doc_id"), "paragraph", "n_words", F.col("kept_key").alias("kept_doc_id"),
+                        "kept_paragraph")
