@@ -17,10 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlane.llm.exchange import Keys, answered_blocks, ask_owners
+from starlane.llm.exchange import Keys, answered_blocks, ask_owners, blocks, owners_for
 from starlane.llm.text import LOWER
 from starlane.session import run_folder
 
+OWNER_CHARS = 64 << 20
 _LOWER = LOWER.tobytes()
 
 
@@ -53,7 +54,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("bigint"), F.col(text)).rdd
     answers = run_folder(spark, "duplicate-bitmaps")
-    ask_owners(spark, rows, _sent, _seen_elsewhere, answers)
+    ask_owners(spark, rows, lambda part, own: map(_sent, blocks(own)), _seen_elsewhere, answers,
+               owners_for(docs, text, OWNER_CHARS))
 
     def judge(part: int, own: Iterator) -> Iterator[tuple]:
         for block, bitmaps in answered_blocks(part, own, answers):

@@ -14,16 +14,19 @@ lie in the cluster's shared folder and outlive any executor.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlane.llm.storage import locate
 
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 4 << 20
 
 Keys = tuple[np.ndarray, np.ndarray]  # sorted distinct keys, and how often each occurs
 
@@ -84,22 +87,21 @@ def widen(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, dtype=f"<u{len(data) // count}" if count else "u1").astype(np.int64)
 
 
-def ask_owners(spark: SparkSession, rows: RDD, keys_of: Callable[[list], Keys],
-               answer: Callable[[list[Keys]], list[bytes]], folder: str, spread: int = 1) -> None:
+def ask_owners(spark: SparkSession, rows: RDD, questions: Callable[[int, Iterator], Iterator[Keys]],
+               answer: Callable[[list[Keys]], list[bytes]], folder: str, owners: int) -> None:
     """Send the keys of every block to their owners and store the answers under ``folder``.
 
-    ``answer`` gets all lists that one owner received, and returns for each the
-    bytes that its sender shall have. Keys must spread evenly over 64 bits.
-    There are ``spread`` owners for each shuffle partition; an owner holds all
-    keys of its range at once.
+    ``questions`` walks through a partition, given its number and rows, and
+    yields the keys of each block. ``answer`` gets all lists that one owner
+    received, and returns for each the bytes that its sender shall have. An
+    owner holds all keys of its range at once, and keys must spread evenly over
+    64 bits.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    owners = partitions * spread
     bounds = np.array([(i << 64) // owners for i in range(owners)], dtype=np.uint64)
 
     def send(part: int, own: Iterator) -> Iterator[tuple]:
-        for number, block in enumerate(blocks(own)):
-            keys, counts = keys_of(block)
+        for number, (keys, counts) in enumerate(questions(part, own)):
             edges = [*np.searchsorted(keys, bounds).tolist(), len(keys)]
             for owner in range(owners):
                 first, end = edges[owner], edges[owner + 1]
@@ -147,19 +149,45 @@ def ask_owners(spark: SparkSession, rows: RDD, keys_of: Callable[[list], Keys],
      .mapInArrow(store, "part int").write.format("noop").mode("overwrite").save())
 
 
-def answered_blocks(part: int, rows: Iterator, folder: str) -> Iterator[tuple[list, list[tuple[int, bytes]]]]:
-    """The blocks of a partition again, each with its answers: for how many of its sorted keys, and the bytes."""
+def _answers(part: int, folder: str) -> Iterator[tuple[int, int, bytes]]:
+    """(block, number of keys, bytes) of a partition's answers, in the order of its questions."""
     place, root = locate(folder)
-    own, waiting = None, []
+    if place.get_file_info(f"{root}/{part}").type != fs.FileType.NotFound:
+        with place.open_input_stream(f"{root}/{part}") as file:
+            for batch in pa.ipc.open_stream(file):
+                yield from zip(*(batch.column(c).to_pylist() for c in ("block", "n", "reply")))
+
+
+def answered_blocks(part: int, rows: Iterable, *folders: str) -> Iterator[tuple]:
+    """The blocks of a partition again, each with its answers from every folder: [(number of keys, bytes)]."""
+    streams = [groupby(_answers(part, folder), key=lambda a: a[0]) for folder in folders]
+    heads = [next(stream, None) for stream in streams]
     for number, block in enumerate(blocks(rows)):
-        if own is None:
-            own = pa.ipc.open_stream(place.open_input_stream(f"{root}/{part}"))
-        while not waiting or waiting[-1][0] == number:
-            try:
-                batch = own.read_next_batch()
-            except StopIteration:
-                break
-            waiting += zip(batch.column("block").to_pylist(),
-                           zip(batch.column("n").to_pylist(), batch.column("reply").to_pylist()))
-        yield block, [reply for at, reply in waiting if at == number]
-        waiting = [(at, reply) for at, reply in waiting if at > number]
+        found = []
+        for i, head in enumerate(heads):
+            if head is not None and head[0] == number:
+                found.append([(n, data) for _, n, data in head[1]])
+                heads[i] = next(streams[i], None)
+            else:
+                found.append([])
+        yield block, *found
+
+
+def totals(lists: list[Keys]) -> list[bytes]:
+    """For each list the counts of its keys summed over all lists."""
+    keys, counts = (np.concatenate(column) for column in zip(*lists))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    sums, keys = np.add.reduceat(counts[order], first), keys[first]
+    return [narrow(sums[np.searchsorted(keys, own)]) for own, _ in lists]
+
+
+def joined(replies: list[tuple[int, bytes]]) -> np.ndarray:
+    """Counts from all owners in the order of the sender's keys."""
+    return np.concatenate([widen(data, n) for n, data in replies] or [np.zeros(0, dtype=np.int64)])
+
+
+def owners_for(docs: DataFrame, text: str, chars: int) -> int:
+    """How many owners it takes if each serves the keys of ``chars`` characters of text."""
+    return 1 + (docs.agg(F.sum(F.length(text))).first()[0] or 0) // chars

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.llm import (decontamination, exact_dedup, language_id, lm_scoring, ngram_join,
-                          packing, paragraph_dedup, sharding, token_files)
+                          packing, paragraph_dedup, repeated_strings, sharding, token_files)
 from starlane.session import run_folder
 
 END_ID = 1
@@ -96,3 +96,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = paragraph_dedup.repeated_paragraphs(_table(spark, data_dir, "documents"))
     return found.select(F.col("key").alias("doc_id"), "paragraph", "n_words", F.col("kept_key").alias("kept_doc_id"),
                         "kept_paragraph")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return repeated_strings.remove_repeated_strings(
+        _table(spark, data_dir, "documents"), keep_text=False).withColumnRenamed("key", "doc_id")

@@ -1,10 +1,10 @@
 """Components of similar items among candidates that share index tokens.
 
 Comparing all items under a common token costs the square of its group. Here
-each item is first compared with the smallest item of its tokens, which joins
-most of a large group of near copies in one step. Only pairs that lie in
-different components after that are compared one by one, so every link that
-could join two components is still found.
+each item is first compared with a few items drawn from each of its tokens,
+which joins most of a large group of near copies in a step or two. Only pairs
+that lie in different components after that are compared one by one, so every
+link that could join two components is still found.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from starlane.session import stored
 
 SIEVE_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15
+CENTRES = 3
+ROUNDS = 2
 
 
 def rekeyed(column: str) -> Column:
@@ -71,35 +73,51 @@ def compare_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def similar_components(index: DataFrame, alike: Callable[[DataFrame], DataFrame],
+def _stars(shared: DataFrame, seed: int, enough: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs of items with a few items chosen from each of their tokens, if they share enough tokens."""
+    chosen = shared.groupBy("token").agg(F.array_distinct(F.array(*[
+        F.min(F.struct(F.xxhash64("item", F.lit(seed + i)).alias("draw"), "item", "n", "label")).dropFields("draw")
+        for i in range(CENTRES)])).alias("centres"))
+    met = shared.join(chosen.select(rekeyed("token").alias("token"), "centres"), "token").select(
+        "item", "n", "label", F.explode("centres").alias("centre"))
+    return (met.where(F.col("label") != F.col("centre.label"))
+            .groupBy(F.least("centre.item", "item").alias("a"), F.greatest("centre.item", "item").alias("b"),
+                     enough(F.col("centre.n"), F.col("n")).alias("enough")).count()
+            .where("count >= enough").select("a", "b"))
+
+
+def _mixed(shared: DataFrame) -> DataFrame:
+    """The rows of tokens that still lie in several components."""
+    mixed = shared.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return shared.join(mixed.select(rekeyed("token").alias("token")), "token")
+
+
+def similar_components(items: DataFrame, alike: Callable[[DataFrame], DataFrame],
                        enough: Callable[[Column, Column], Column]) -> DataFrame:
     """(node, component) of all items that are linked to another.
 
-    ``index`` has the tokens (token, item, n) of every item; ``enough`` tells
+    ``items`` has each item's index tokens (item, n, tokens); ``enough`` tells
     how many tokens two items of given sizes share at least if they are alike,
     or null if their sizes rule it out; ``alike`` returns those of the given
     pairs (a, b) that are.
     """
-    tokens = index.groupBy("token").agg(F.min(F.struct("item", "n")).alias("first"), F.count(F.lit(1)).alias("size"))
-    shared = stored(index.join(tokens.where("size > 1").select(rekeyed("token").alias("token"), "first"), "token"),
-                    "shared-tokens")
-    stars = (shared.where(F.col("item") != F.col("first.item"))
-             .groupBy(F.col("first.item").alias("a"), F.col("item").alias("b"),
-                      enough(F.col("first.n"), F.col("n")).alias("enough")).count()
-             .where("count >= enough"))
-    links = stored(alike(stored(stars.select("a", "b"), "star-pairs")), "star-links")
-    labels = linked_components(links).select(F.col("node").alias("item"), "component")
-    labelled = stored(shared.join(labels, "item", "left")
-                      .select("token", "item", "n", F.coalesce("component", "item").alias("label")), "labelled-tokens")
-    mixed = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_ = labelled.join(mixed.select(rekeyed("token").alias("token")), "token")
-    a = open_.select("token", *[F.col(c).alias(f"a_{c}") for c in ("item", "n", "label")])
-    b = open_.select("token", *[F.col(c).alias(f"b_{c}") for c in ("item", "n", "label")])
-    rest = (a.join(b, "token")
-            .where((F.col("a_item") < F.col("b_item")) & (F.col("a_label") != F.col("b_label"))
-                   & enough(F.col("a_n"), F.col("b_n")).isNotNull())
-            .groupBy(F.col("a_item").alias("a"), F.col("b_item").alias("b"),
-                     enough(F.col("a_n"), F.col("b_n")).alias("enough")).count()
-            .where("count >= enough"))
-    more = alike(stored(rest.select("a", "b"), "other-pairs"))
+    index = items.select(F.explode("tokens").alias("token"), "item", "n")
+    tokens = index.groupBy("token").count().where("count > 1").select(rekeyed("token").alias("token"))
+    shared = stored(index.join(tokens, "token").withColumn("label", F.col("item")), "shared-tokens")
+    links = None
+    for seed in range(ROUNDS):
+        new = stored(alike(stored(_stars(shared, seed * CENTRES, enough), "star-pairs")), "star-links")
+        links = new if links is None else links.unionByName(new)
+        labels = linked_components(links).select(F.col("node").alias("item"), "component")
+        shared = stored(_mixed(shared.drop("label").join(labels, "item", "left")
+                               .select("token", "item", "n", F.coalesce("component", "item").alias("label"))),
+                        "open-tokens")
+    rest = shared.join(items.select("item", "tokens"), "item")
+    a = rest.select("token", *[F.col(c).alias(f"a_{c}") for c in ("item", "n", "label", "tokens")])
+    b = rest.select("token", *[F.col(c).alias(f"b_{c}") for c in ("item", "n", "label", "tokens")])
+    # A pair comes from the first token that both have, and only if they share enough of them.
+    common = F.array_intersect("a_tokens", "b_tokens")
+    pairs = a.join(b, (a.token == b.token) & (F.col("a_item") < F.col("b_item")) & (F.col("a_label") != F.col("b_label"))
+                   & (F.size(common) >= enough(F.col("a_n"), F.col("b_n"))) & (F.get(common, F.lit(0)) == a.token))
+    more = alike(stored(pairs.select(F.col("a_item").alias("a"), F.col("b_item").alias("b")).distinct(), "other-pairs"))
     return linked_components(links.unionByName(more))

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlane.llm.exchange import Keys, answered_blocks, ask_owners, narrow, widen
+from starlane.llm.exchange import Keys, answered_blocks, ask_owners, blocks, joined, owners_for, totals
 from starlane.llm.text import Words, as_strings, byte_class, mix, windows, words_of
 from starlane.session import run_folder
 
 ORDER = 3
 BACKOFF = 0.4
+OWNER_CHARS = 8 << 20
 WORD_BYTES = ~byte_class((0x09, 0x0D), (0x20, 0x20))
 # The n-gram of no words; its count is the number of words.
 EMPTY = np.uint64(0x5851F42D4C957F2D)
@@ -48,29 +49,19 @@ def _counted(words: Words, order: int) -> Keys:
     return np.insert(keys, at, EMPTY), np.insert(counts, at, len(words.starts))
 
 
-def _totals(lists: list[Keys]) -> list[bytes]:
-    """For each list the counts of its keys summed over all lists."""
-    keys, counts = (np.concatenate(column) for column in zip(*lists))
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    sums, keys = np.add.reduceat(counts[order], first), keys[first]
-    return [narrow(sums[np.searchsorted(keys, own)]) for own, _ in lists]
-
-
-def _scores(words: Words, keys: np.ndarray, totals: np.ndarray, order: int) -> np.ndarray:
+def _scores(words: Words, keys: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
     """The logarithm (base 10) of every word's score, counts taken from all other documents."""
     doc = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
     lengths = np.diff(words.bounds)[doc]
     position = np.arange(len(doc)) - words.bounds[doc]
-    everything = totals[np.searchsorted(keys, EMPTY)]
+    everything = counts[np.searchsorted(keys, EMPTY)]
     history = np.maximum(everything - lengths, 1).astype(float)
     scores = np.log10(0.5 / history)
     for size, (first, codes) in enumerate(_grams(words, order), 1):
         _, own, times = np.unique(codes ^ mix(doc[first].astype(np.uint64) + np.uint64(1)),
                                   return_inverse=True, return_counts=True)
         others = np.zeros(len(doc))
-        others[first] = totals[np.searchsorted(keys, codes)] - times[own]
+        others[first] = counts[np.searchsorted(keys, codes)] - times[own]
         seen = first[others[first] > 0]
         scores[seen + size - 1] = np.log10(others[seen] / history[seen])
         later = position >= size
@@ -91,13 +82,14 @@ def score_documents(docs: DataFrame, order: int = ORDER, key: str = "doc_id", te
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("bigint"), F.col(text)).rdd
     answers = run_folder(spark, "ngram-counts")
-    ask_owners(spark, rows, lambda block: _counted(_words(block), order), _totals, answers, spread=4)
+    ask_owners(spark, rows, lambda part, own: (_counted(_words(block), order) for block in blocks(own)), totals,
+               answers, owners_for(docs, text, OWNER_CHARS))
 
     def score(part: int, own: Iterator) -> Iterator[tuple]:
         for block, replies in answered_blocks(part, own, answers):
             words = _words(block)
             keys, _ = _counted(words, order)
-            scores = _scores(words, keys, np.concatenate([widen(data, n) for n, data in replies]), order)
+            scores = _scores(words, keys, joined(replies), order)
             sums = np.diff(np.concatenate([[0.0], np.cumsum(scores)])[words.bounds])
             yield from zip([name for name, _ in block], np.diff(words.bounds).tolist(), sums.tolist())
 

@@ -157,8 +157,8 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     # Members that are alike their group's first go with it; the others are indexed on their own.
     within = stored(compare(crowd.select(F.col("item").alias("a"), F.col("class").alias("b"))), "group-links")
     alone = crowd.join(within.select(F.col("b").alias("class")), "class", "left_anti")
-    index = (groups.select("item", "n", "prefix").unionByName(alone.select(F.col("class").alias("item"), "n", "prefix"))
-             .select(F.explode("prefix").alias("token"), "item", "n"))
+    index = groups.select("item", "n", F.col("prefix").alias("tokens")).unionByName(
+        alone.select(F.col("class").alias("item"), "n", F.col("prefix").alias("tokens")))
     expanded = within.select(F.col("a").alias("item"), F.col("b").alias("class")).unionByName(
         within.select(F.col("a").alias("item"), F.col("a").alias("class")).distinct())
 

@@ -122,8 +122,7 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, least_words: in
     def enough(a, b):
         return F.when(F.least(a, b) * 100 >= F.greatest(a, b) * percent, F.lit(1))
 
-    index = classes.select(F.explode("tokens").alias("token"), "item", "n")
-    labels = similar_components(index, alike, enough)
+    labels = similar_components(classes, alike, enough)
     placed = stored(signed.select("key", "paragraph", "n_words", "item")
                     .join(labels.withColumnRenamed("node", "item"), "item", "left")
                     .select("key", "paragraph", "n_words", F.coalesce("component", "item").alias("component")),
