@@ -22,7 +22,7 @@ from starlane.session import stored
 SIEVE_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15
 CENTRES = 3
-ROUNDS = 2
+ROUNDS = 3
 
 
 def rekeyed(column: str) -> Column:
