@@ -19,7 +19,7 @@ from starlane.plans import (climate, corrections, models, profiling, quality, st
                             warehouse)
 from starlane.sources import files, labels
 from starlane.session import run_folder
-from starlane.sources.tables import RawTables, table_path
+from starlane.sources.tables import RawTables, read_placed, table_path
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +267,7 @@ def approx_top_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_arrivals_by_visa(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Stratified random sample: 1 in 10 business and student, 1 in 100 pleasure arrivals."""
-    return reports.sample_arrivals_by_visa(RawTables(spark, data_dir).arrivals, seed)
+    return reports.sample_arrivals_by_visa(read_placed(spark, data_dir, "arrivals"), seed)
 
 
 def decode_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,7 +443,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source, cleaned, loaded and refused rows of the validated loads."""
     raw = RawTables(spark, data_dir)
-    return warehouse.reconcile(raw.arrivals, raw.airport_codes, raw.city_demographics)
+    return warehouse.reconcile(new_warehouse(spark), raw.arrivals, raw.airport_codes, raw.city_demographics)
 
 
 # Models -------------------------------------------------------------------

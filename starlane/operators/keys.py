@@ -1,10 +1,13 @@
 """Generated integer keys.
 
 ``assign_ids`` numbers rows consecutively in a chosen order without funnelling
-the data through one partition: rows are range-partitioned on the order, each
-partition counts its rows, a running sum over those per-partition counts (one
-row per partition, so its size is bounded by the partition count) gives every
-partition its first id, and each row adds its position inside the partition.
+the data through one partition: rows are range-partitioned on the order and
+written once together with their partition and position. Counts per partition
+and the ids are both taken from that copy, so they agree however the input was
+made; a running sum over the counts (one row per partition) gives every
+partition its first id.
+
+``unique_ids`` only promises distinct ids above a start, and needs one pass.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlane.session import stored
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -25,35 +30,25 @@ def assign_ids(df: DataFrame, order_by: list[str], start: int = 0,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranged = stored(df.repartitionByRange(n, *order)
+                    .sortWithinPartitions(*order)
+                    .withColumn("_pid", F.spark_partition_id())
+                    .withColumn("_pos", F.monotonically_increasing_id()), "ordered-rows")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT)
-    numbered = ranged.join(F.broadcast(offsets), "_pid")
-    return numbered.select(
+    return ranged.join(F.broadcast(offsets), "_pid").select(
         (F.lit(start).cast("bigint") + F.col("_off") + local).alias(id_col),
         *df.columns)
 
 
-def number_rows(df: DataFrame, start: int = 0, id_col: str = "id") -> DataFrame:
-    """Add dense, unique ``id_col`` values from ``start`` in storage order, without a shuffle.
+def unique_ids(df: DataFrame, start: int = 0, id_col: str = "id") -> DataFrame:
+    """Add distinct ``id_col`` values from ``start`` upwards, with gaps, in a single pass.
 
-    Each input partition is counted (one small aggregation), a running sum
-    over the per-partition counts gives each partition its first id, and each
-    row adds its position within its partition. Both passes read the same
-    deterministic splits, so every row is numbered exactly once. Use it where
-    ids must be unique and dense but need not follow a sort order (fact
-    loads); ``assign_ids`` gives repeatable ordered ids.
+    Each task numbers its own rows in a range of its own, so every row gets one
+    id whatever the input is made of. Ids are fixed once the result is written.
+    A load uses up 2**33 ids for each of its partitions, which leaves room for
+    a billion partitions over the life of a table.
     """
-    located = (df.withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
-    counts = located.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT)
-    return located.join(F.broadcast(offsets), "_pid").select(
-        (F.lit(start).cast("bigint") + F.col("_off") + local).alias(id_col), *df.columns)
+    return df.select((F.lit(start).cast("bigint") + F.monotonically_increasing_id()).alias(id_col), *df.columns)

@@ -18,6 +18,7 @@ from starlane.functions.dates import (admitted_until, epoch_to_date, file_date,
 from starlane.plans import tables
 from starlane.plans.star import country_names, first_airport_per_code
 from starlane.plans.tables import port_labels
+from starlane.sources.tables import PLACE
 
 # Age groups: label, lowest and highest age (inclusive; None = open).
 AGE_GROUPS = [("0-17", 0, 17), ("18-24", 18, 24), ("25-34", 25, 34), ("35-44", 35, 44),
@@ -304,12 +305,14 @@ def duplicate_record_report(arrivals: DataFrame) -> DataFrame:
     """Record numbers filed more than once, telling exact copies from conflicting versions.
 
     Versions are told apart by a 96-bit fingerprint of the whole row (two
-    independent hashes; nulls hash as nulls, so they compare equal), and
+    independent hashes over every value and whether it is null), and
     identical rows collapse in a first, map-side aggregation. The shuffle
     therefore carries a record number, a fingerprint and a date per row
     instead of all 28 columns.
     """
-    fingerprint = F.struct(F.xxhash64(*arrivals.columns), F.hash(*arrivals.columns))
+    # Hash functions skip nulls, so a value moved to another column would go unnoticed without the flags.
+    values = [v for c in arrivals.columns for v in (F.col(c).isNull(), F.col(c))]
+    fingerprint = F.struct(F.xxhash64(*values), F.hash(*values))
     versions = arrivals.groupBy(F.col("cicid"), fingerprint.alias("_row")).agg(
         F.count(F.lit(1)).alias("_copies"), F.max(file_date("dtadfile")).alias("_filed"))
     g = versions.groupBy(F.col("cicid").try_cast("bigint").alias("cicid")).agg(
@@ -423,12 +426,17 @@ def approx_top_airlines(arrivals: DataFrame, support: float = 0.02) -> DataFrame
 
 def sample_arrivals_by_visa(arrivals: DataFrame, seed: int = 42,
                             fractions: dict[int, float] | None = None) -> DataFrame:
-    """Stratified Bernoulli sample: each row kept independently with its category's rate."""
+    """Stratified Bernoulli sample: each row kept independently with its category's rate.
+
+    The draw is a hash of the seed and the row's place in its file (column
+    ``_place``), so the same seed and files give the same rows on any cluster.
+    """
     fractions = fractions or {1: 0.1, 2: 0.01, 3: 0.1}
     rate = F.lit(0.0)
     for code, p in sorted(fractions.items(), reverse=True):
         rate = F.when(F.col("i94visa") == float(code), F.lit(p)).otherwise(rate)
-    return arrivals.where(F.rand(seed) < rate)
+    draw = F.pmod(F.xxhash64(F.lit(seed), PLACE), F.lit(1 << 52)) / float(1 << 52)
+    return arrivals.where(draw < rate).drop(PLACE)
 
 
 def decode_dates(arrivals: DataFrame) -> DataFrame:

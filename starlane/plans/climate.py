@@ -37,29 +37,26 @@ def temperature_anomalies(temps: DataFrame) -> DataFrame:
 
 def temperature_gap_fill(temps: DataFrame) -> DataFrame:
     """Fill missing monthly temperatures by linear interpolation between the
-    nearest measured months of the same place (weighted by months between)."""
-    # Months a place reports twice are ordered by value, nulls first, so the
-    # neighbours of every row are well defined.
-    w = Window.partitionBy(*PLACE).orderBy("dt", F.col("AverageTemperature").asc_nulls_first())
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    temp = F.col("AverageTemperature")
-    measured_dt = F.when(temp.isNotNull(), F.col("dt"))
-    prev_t = F.last(temp, ignorenulls=True).over(before)
-    prev_d = F.last(measured_dt, ignorenulls=True).over(before)
-    next_t = F.first(temp, ignorenulls=True).over(after)
-    next_d = F.first(measured_dt, ignorenulls=True).over(after)
-    rows = temps.select(*PLACE, "dt", temp.alias("_t"), prev_t.alias("_pt"),
-                        prev_d.alias("_pd"), next_t.alias("_nt"), next_d.alias("_nd"))
-    span = F.months_between("_nd", "_pd")
-    step = F.months_between("dt", "_pd")
-    interpolated = F.col("_pt") + (F.col("_nt") - F.col("_pt")) * step / span
-    can_fill = F.col("_t").isNull() & F.col("_pt").isNotNull() & F.col("_nt").isNotNull()
-    return rows.select(
-        *PLACE, "dt",
-        F.when(F.col("_t").isNotNull(), F.col("_t")).when(can_fill, interpolated)
-        .alias("temperature"),
-        can_fill.alias("filled"))
+    nearest measured months of the same place (weighted by months between).
+
+    A month that a place reports several times counts with the mean of its
+    measured values, and never fills a gap in itself.
+    """
+    month = F.year("dt") * 12 + F.month("dt")
+    same = Window.partitionBy(*PLACE, "_m")
+    by_month = Window.partitionBy(*PLACE).orderBy("_m")
+    before = by_month.rangeBetween(Window.unboundedPreceding, -1)
+    after = by_month.rangeBetween(1, Window.unboundedFollowing)
+    rows = temps.select(*PLACE, "dt", F.col("AverageTemperature").alias("_t"), month.alias("_m")) \
+        .withColumn("_mean", F.avg("_t").over(same)) \
+        .withColumn("_measured", F.when(F.col("_mean").isNotNull(), F.struct("_m", "_mean"))) \
+        .withColumn("_p", F.last("_measured", ignorenulls=True).over(before)) \
+        .withColumn("_n", F.first("_measured", ignorenulls=True).over(after))
+    share = (F.col("_m") - F.col("_p._m")) / (F.col("_n._m") - F.col("_p._m"))
+    interpolated = F.col("_p._mean") + (F.col("_n._mean") - F.col("_p._mean")) * share
+    can_fill = F.col("_t").isNull() & F.col("_p").isNotNull() & F.col("_n").isNotNull()
+    return rows.select(*PLACE, "dt", F.when(can_fill, interpolated).otherwise(F.col("_t")).alias("temperature"),
+                       can_fill.alias("filled"))
 
 
 def warming_trend_by_country(temps: DataFrame) -> DataFrame:
@@ -104,26 +101,23 @@ FROM city_temperatures WHERE AverageTemperature IS NOT NULL
 """
 
 TEMPERATURE_GAP_FILL_SQL = """
-WITH r AS (
-  SELECT City, Country, Latitude, Longitude, dt, AverageTemperature AS t,
-    last_value(AverageTemperature IGNORE NULLS) OVER w_before AS pt,
-    last_value(CASE WHEN AverageTemperature IS NOT NULL THEN dt END IGNORE NULLS) OVER w_before AS pd,
-    first_value(AverageTemperature IGNORE NULLS) OVER w_after AS nt,
-    first_value(CASE WHEN AverageTemperature IS NOT NULL THEN dt END IGNORE NULLS) OVER w_after AS nd
-  FROM city_temperatures
-  WINDOW w_before AS (PARTITION BY City, Country, Latitude, Longitude
-                      ORDER BY dt, AverageTemperature NULLS FIRST
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-         w_after AS (PARTITION BY City, Country, Latitude, Longitude
-                     ORDER BY dt, AverageTemperature NULLS FIRST
-                     ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
-SELECT City, Country, Latitude, Longitude, dt,
-  CASE WHEN t IS NOT NULL THEN t
-       WHEN pt IS NOT NULL AND nt IS NOT NULL THEN
-         pt + (nt - pt) * date_diff('month', pd, dt) / date_diff('month', pd, nd) END
-    AS temperature,
-  t IS NULL AND pt IS NOT NULL AND nt IS NOT NULL AS filled
+WITH m AS (
+  SELECT City, Country, Latitude, Longitude, year(dt) * 12 + month(dt) AS m, avg(AverageTemperature) AS t
+  FROM city_temperatures WHERE AverageTemperature IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT c.City, c.Country, c.Latitude, c.Longitude, c.dt, c.AverageTemperature AS t,
+    year(c.dt) * 12 + month(c.dt) AS at,
+    year(c.dt) * 12 + month(c.dt) - 1 AS latest, year(c.dt) * 12 + month(c.dt) + 1 AS earliest
+  FROM city_temperatures c)
+SELECT r.City, r.Country, r.Latitude, r.Longitude, r.dt,
+  CASE WHEN r.t IS NOT NULL THEN r.t
+       ELSE p.t + (n.t - p.t) * (r.at - p.m) / (n.m - p.m) END AS temperature,
+  r.t IS NULL AND p.t IS NOT NULL AND n.t IS NOT NULL AS filled
 FROM r
+ASOF LEFT JOIN m p ON r.City = p.City AND r.Country = p.Country AND r.Latitude = p.Latitude
+  AND r.Longitude = p.Longitude AND r.latest >= p.m
+ASOF LEFT JOIN m n ON r.City = n.City AND r.Country = n.Country AND r.Latitude = n.Latitude
+  AND r.Longitude = n.Longitude AND r.earliest <= n.m
 """
 
 WARMING_TREND_BY_COUNTRY_SQL = """

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.operators.keys import assign_ids, number_rows
-from starlane.operators.quality import CheckFailed, non_null_counts, reasons, table_rules
+from starlane.operators.keys import assign_ids, unique_ids
+from starlane.operators.quality import non_null_counts, reasons, table_rules
 from starlane.operators.quality import reconcile as reconcile_columns
 from starlane.operators.split import write_split
 from starlane.plans import tables
@@ -95,8 +95,10 @@ class Warehouse:
         return f"{self.root}/_quarantine/{label}"
 
     def validate_and_split(self, df: DataFrame, spec: TableSpec) -> LoadResult:
-        accepted, refused = write_split(validated(df, spec), self.quarantine(spec.name))
-        return LoadResult(accepted, refused)
+        """Validate every row once; the quarantine folder then holds exactly the refused ones."""
+        accepted, refused = write_split(validated(df, spec), f"{self.root}/_validated/{spec.name}")
+        refused.write.mode("overwrite").parquet(self.quarantine(spec.name))
+        return LoadResult(accepted, self.spark.read.schema(refused.schema).parquet(self.quarantine(spec.name)))
 
     # Loads -------------------------------------------------------------------
     def stage(self, clean: DataFrame) -> LoadResult:
@@ -111,8 +113,8 @@ class Warehouse:
         return spec.id_seed if top is None else max(int(top) + 1, spec.id_seed)
 
     def _with_ids(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """New fact ids above every existing id, numbered in storage order (no shuffle)."""
-        return number_rows(rows, start=self._next_id(spec), id_col=spec.key)
+        """New fact ids above every existing id, one for each row in a single pass."""
+        return unique_ids(rows, start=self._next_id(spec), id_col=spec.key)
 
     def load_fact_append(self, staged: DataFrame) -> None:
         """Append staged rows to the fact with new ids above every existing id."""
@@ -191,8 +193,8 @@ def build(warehouse: Warehouse, arrivals: DataFrame, airport_codes: DataFrame,
     """Clean every raw input, load staging, fact and five dimensions, and check them.
 
     Returns one row per table: rows it holds, rows its rules refused and
-    whether its checked column holds a value. Raises ``CheckFailed`` when a
-    non-empty check fails. Rerunning on the same inputs leaves the same
+    whether its checked column holds a value; an empty table shows in the
+    report and stops nothing. Rerunning on the same inputs leaves the same
     tables: staging and dimensions are replaced, the fact months of the
     batch are replaced, and the calendar is rebuilt from the whole fact.
     """
@@ -251,32 +253,30 @@ def build(warehouse: Warehouse, arrivals: DataFrame, airport_codes: DataFrame,
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    # Seven rows: materialise them once, fail the run on a failed check, and
-    # return the rows as they were when the build finished.
-    rows = report.collect()
-    failed = [r["table_name"] for r in rows if not r["passed"]]
-    if failed:
-        raise CheckFailed(f"non-empty check failed for {', '.join(failed)}", rows)
-    return spark.createDataFrame(rows, report.schema)
+    # Seven rows, as they were when the build finished.
+    return spark.createDataFrame(report.collect(), report.schema)
 
 
-def reconcile(arrivals: DataFrame, airport_codes: DataFrame,
+def reconcile(warehouse: Warehouse, arrivals: DataFrame, airport_codes: DataFrame,
               city_demographics: DataFrame) -> DataFrame:
-    """Per validated load: source rows, cleaned rows, and how many were loaded or refused."""
-    loads = [(STAGING, arrivals, tables.clean_immigration(arrivals)),
-             (AIRPORT, airport_codes, tables.dim_airport(airport_codes)),
-             (POPULATION, city_demographics, tables.dim_population(city_demographics))]
+    """Load the validated tables; per table the source and cleaned rows, and how many it holds or refused.
+
+    Loaded rows are counted in the table itself and refused ones in its
+    quarantine, so a load that loses rows does not balance.
+    """
+    cleaned_arrivals = tables.clean_immigration(arrivals)
+    cleaned_airports = tables.dim_airport(airport_codes)
+    cleaned_cities = tables.dim_population(city_demographics)
+    loads = [(STAGING, arrivals, cleaned_arrivals, warehouse.stage(cleaned_arrivals)),
+             (AIRPORT, airport_codes, cleaned_airports, warehouse.load_dimension(AIRPORT, cleaned_airports)),
+             (POPULATION, city_demographics, cleaned_cities, warehouse.load_dimension(POPULATION, cleaned_cities))]
     parts = []
-    for spec, source, cleaned in loads:
-        src = source.agg(F.count(F.lit(1)).alias("source_rows")) \
-            .withColumn("table_name", F.lit(spec.name))
-        ok = F.size("reasons") == 0
-        split = validated(cleaned, spec).agg(
-            F.count(F.lit(1)).alias("cleaned_rows"),
-            F.count(F.when(ok, 1)).alias("loaded_rows"),
-            F.count(F.when(~ok, 1)).alias("rejected_rows")) \
-            .withColumn("table_name", F.lit(spec.name))
-        row = src.join(split, "table_name")
+    for spec, source, cleaned, load in loads:
+        row = None
+        for column, rows in (("source_rows", source), ("cleaned_rows", cleaned),
+                             ("loaded_rows", warehouse.table(spec)), ("rejected_rows", load.refused)):
+            counted = rows.agg(F.count(F.lit(1)).alias(column)).withColumn("table_name", F.lit(spec.name))
+            row = counted if row is None else row.join(counted, "table_name")
         parts.append(row.select(*reconcile_columns(
             spec.name, F.col("source_rows"), F.col("cleaned_rows"), F.col("loaded_rows"),
             F.col("rejected_rows"))))

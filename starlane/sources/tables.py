@@ -8,6 +8,7 @@ into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlane.schemas import RAW_TABLES, struct
 
@@ -20,31 +21,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw input table with its declared schema and column order."""
     columns = RAW_TABLES[name]
     df = spark.read.schema(struct(columns)).parquet(table_path(data_dir, name))
-    df = df.select(*[name for name, _ in columns])
-    return spread(df) if name in GROWING_TABLES else df
-
-
-# Inputs that grow with the data; the rest are fixed-size code lists and texts.
-GROWING_TABLES = ("arrivals",)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer files than the cluster has cores.
-
-    A file with one row group is read by one task, which would leave every
-    narrow job downstream (cleaning, validation, writes) on a single core. A
-    round-robin repartition fixes that for small inputs. Inputs whose scan
-    already has a split per core are left as they are, so large scans never
-    pay for a shuffle. (The split count comes from planning the scan; nothing
-    is read.)
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a SparkContext (Spark Connect) cannot tell; leave as is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return df.select(*[name for name, _ in columns])
+
+
+# Where a row lies: the file and its position there.
+PLACE = "_place"
+
+
+def read_placed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw input table with the place of every row, which no cluster setting changes."""
+    columns = RAW_TABLES[name]
+    df = spark.read.schema(struct(columns)).parquet(table_path(data_dir, name))
+    return df.select(*[name for name, _ in columns],
+                     F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE))
 
 
 class RawTables:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -179,3 +180,13 @@ def test_label_revision_diff_matches_scanner(spark, request, folder):
             expected.append((*key, "relabelled", a, b))
     actual = [tuple(r) for r in jobs.label_revision_diff(spark, data_dir).collect()]
     assert normalized(actual) == normalized(expected)
+
+
+def test_a_month_never_fills_its_own_gap(spark):
+    # Made-up readings: March is reported twice, once without a value.
+    rows = [("A", "X", "1N", "2W", dt.date(2000, m, 1), t)
+            for m, t in ((1, 0.0), (1, 2.0), (3, None), (3, 90.0), (5, 5.0))]
+    temps = spark.createDataFrame(rows, "City string, Country string, Latitude string, Longitude string, dt date, "
+                                        "AverageTemperature double")
+    filled = climate.temperature_gap_fill(temps).where("filled").collect()
+    assert [(r["dt"].month, r["temperature"]) for r in filled] == [(3, 3.0)]

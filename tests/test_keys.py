@@ -5,7 +5,9 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starlane.operators.keys import assign_ids, number_rows
+from pyspark.sql import functions as F
+
+from starlane.operators.keys import assign_ids, unique_ids
 
 VALUES = st.lists(st.tuples(st.one_of(st.none(), st.integers(-5, 5)),
                             st.one_of(st.none(), st.sampled_from(["a", "b", "é", ""]))),
@@ -26,8 +28,19 @@ def test_assign_ids_dense_ordered_and_partition_independent(spark, rows, parts,
 
 @settings(max_examples=12, deadline=None)
 @given(rows=VALUES, parts=st.integers(1, 6), start=st.integers(1, 100))
-def test_number_rows_dense_and_unique(spark, rows, parts, start):
+def test_unique_ids_keep_every_row(spark, rows, parts, start):
     df = spark.createDataFrame(rows, "k int, v string").repartition(parts)
-    got = number_rows(df, start=start).collect()
-    assert sorted(r["id"] for r in got) == list(range(start, start + len(rows)))
+    got = unique_ids(df, start=start).collect()
+    assert len({r["id"] for r in got}) == len(rows) and all(r["id"] >= start for r in got)
     assert sorted(map(repr, ((r["k"], r["v"]) for r in got))) == sorted(map(repr, rows))
+
+
+def test_ids_of_shuffled_rows_stay_distinct_when_written(spark, tmp_path):
+    # A shuffled input may come in another order each time it is evaluated.
+    n = 500_000
+    rows = spark.range(n).select((F.col("id") % 1000).alias("k"), F.hash("id").alias("extra"), "id").repartition(16, "k")
+    assign_ids(rows.withColumnRenamed("id", "row"), ["k"]).write.parquet(str(tmp_path / "dense"))
+    dense = spark.read.parquet(str(tmp_path / "dense"))
+    assert dense.agg(F.count_distinct("id"), F.count_distinct("row"), F.min("id"), F.max("id")).first() == (n, n, 0, n - 1)
+    unique_ids(rows.withColumnRenamed("id", "row").orderBy("extra"), 5).write.parquet(str(tmp_path / "unique"))
+    assert spark.read.parquet(str(tmp_path / "unique")).agg(F.count_distinct("id"), F.count_distinct("row")).first() == (n, n)

@@ -20,10 +20,10 @@ def _row(**values):
 
 def test_xport_files_decode_to_raw_rows(spark, tmp_path):
     # Made-up arrival records, split over two monthly files.
-    april = [_row(cicid=4084316.0, i94yr=2016.0, i94mon=4.0, arrdate=20566.0, i94port="HHW",
-                  i94addr="HI", count=1.0, admnum=56582674633.0, fltno="00782",
-                  dtadfile="20160422", gender="F", i94bir=61.5),
-             _row(cicid=4422636.0, i94yr=2016.0, i94mon=4.0, arrdate=20567.0, i94port="MCA",
+    april = [_row(cicid=71.0, i94yr=2016.0, i94mon=4.0, arrdate=20558.0, i94port="ZZA",
+                  i94addr="WY", count=1.0, admnum=10000000007.0, fltno="00019",
+                  dtadfile="20160414", gender="F", i94bir=33.5),
+             _row(cicid=72.0, i94yr=2016.0, i94mon=4.0, arrdate=20559.0, i94port="ZZB",
                   i94addr=None, count=1.0, depdate=None, dtaddto="D/S", airline="")]
     may = [_row(cicid=5.0, i94yr=2016.0, i94mon=5.0, arrdate=-3.0, i94port="NYC",
                 i94addr="NY", count=1.0, visatype="B2")]
@@ -33,12 +33,12 @@ def test_xport_files_decode_to_raw_rows(spark, tmp_path):
     df = read_sas_files(spark, str(tmp_path), file_format="xport")
     assert df.columns == [name for name, _ in ARRIVAL_COLUMNS]
     got = {r["cicid"]: r for r in df.collect()}
-    assert set(got) == {4084316.0, 4422636.0, 5.0}
-    first = got[4084316.0]
-    assert first["admnum"] == 56582674633.0 and first["fltno"] == "00782"
-    assert first["i94bir"] == 61.5 and first["depdate"] is None
-    second = got[4422636.0]
+    assert set(got) == {71.0, 72.0, 5.0}
+    first = got[71.0]
+    assert first["admnum"] == 10000000007.0 and first["fltno"] == "00019"
+    assert first["i94bir"] == 33.5 and first["depdate"] is None
+    second = got[72.0]
     assert second["i94addr"] is None and second["airline"] is None
     assert second["dtaddto"] == "D/S"
     assert got[5.0]["arrdate"] == -3.0 and got[5.0]["visatype"] == "B2"
-    assert dt.date(1960, 1, 1) + dt.timedelta(days=int(first["arrdate"])) == dt.date(2016, 4, 22)
+    assert dt.date(1960, 1, 1) + dt.timedelta(days=int(first["arrdate"])) == dt.date(2016, 4, 14)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
+from starlane.operators.components import linked_components
 from starlane.plans import arrivals as reports
 from starlane.plans import corrections
 from starlane.schemas import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA
+from starlane.sources.tables import RawTables
 from starlane.streaming.arrivals import DistinctRowStore
 
 
@@ -54,3 +58,19 @@ def test_hot_port_shares(spark):
     df = _arrivals(spark).withColumn("i94addr", F.lit("NY"))
     shares = reports.airline_share_by_port(clean_immigration(df)).where("i94port = 'HOT'").collect()
     assert len(shares) == 1 and shares[0]["arrivals"] == 1000 and shares[0]["share"] == 1.0
+
+
+def test_components_of_a_long_chain_in_random_order(spark):
+    ids = list(range(3000))
+    random.Random(5).shuffle(ids)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a bigint, b bigint")
+    found = linked_components(links.unionByName(spark.createDataFrame([(7000, 7001), (7002, 7001)], "a bigint, b bigint")))
+    assert {tuple(r) for r in found.groupBy("component").count().collect()} == {(0, 3000), (7000, 3)}
+
+
+def test_a_value_in_another_column_is_another_version(spark, small_dir):
+    one = RawTables(spark, small_dir).arrivals.where("i94cit is not null").limit(1)
+    moved = one.withColumn("i94res", F.col("i94cit")).withColumn("i94cit", F.lit(None).cast("double"))
+    kept = one.withColumn("i94res", F.lit(None).cast("double"))
+    report = reports.duplicate_record_report(kept.unionByName(moved)).first()
+    assert (report["copies"], report["versions"], report["exact_only"]) == (2, 2, False)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlane import jobs, schemas
-from starlane.operators.quality import CheckFailed
+from starlane.operators.quality import CheckFailed, enforce
 from starlane.plans import quality, tables, warehouse
 from starlane.sources.files import publish_partitioned
 from starlane.sources.tables import RawTables
@@ -101,10 +101,24 @@ def test_build_twice_leaves_same_tables(spark, odd_dir):
     assert by_name["immigration"][1] == by_name["staging_immigration"][1]
 
 
+def test_build_reports_an_empty_table_and_only_the_gate_fails(spark, small_dir):
+    raw = RawTables(spark, small_dir)
+    wh = jobs.new_warehouse(spark)
+    report = warehouse.build(wh, raw.arrivals, raw.airport_codes.where("iso_country <> 'US'"), raw.city_demographics,
+                             raw.country_codes, raw.visa_codes, f"{wh.root}/_published/arrivals")
+    rows = {r["table_name"]: r for r in report.collect()}
+    assert rows["airportus"]["loaded"] == 0 and not rows["airportus"]["passed"]
+    assert all(r["passed"] for name, r in rows.items() if name != "airportus")
+    assert {r["table_name"]: r["row_count"] for r in warehouse.row_counts(wh).collect()}["airportus"] == 0
+    with pytest.raises(CheckFailed):
+        enforce(warehouse.check_report(wh))
+    quarantined = spark.read.parquet(wh.quarantine("staging_immigration"))
+    assert quarantined.where(F.size("reasons") == 0).count() == 0
+
+
 def test_check_fails_on_empty_table(spark):
     wh = jobs.new_warehouse(spark)
     with pytest.raises(CheckFailed) as err:
-        from starlane.operators.quality import enforce
         enforce(warehouse.check_report(wh))
     assert len(err.value.report) == 6
 
@@ -147,6 +161,17 @@ def test_fact_load_from_sql(spark, small_dir):
         wh.table(schemas.STAGING).where("i94visa = 2").count()
 
 
+def test_fact_load_from_sorted_and_grouped_sql_keeps_every_row(spark, mid_dir):
+    wh = jobs.new_warehouse(spark)
+    wh.stage(tables.clean_immigration(RawTables(spark, mid_dir).arrivals))
+    staging = wh.name(schemas.STAGING)
+    n, distinct = wh.table(schemas.STAGING).count(), wh.table(schemas.STAGING).distinct().count()
+    wh.load_fact_sql(f"SELECT * FROM {staging} ORDER BY cicid")
+    wh.load_fact_sql(f"SELECT DISTINCT * FROM {staging}")
+    fact = wh.table(schemas.IMMIGRATION)
+    assert fact.agg(F.count("*"), F.count_distinct("id")).first() == (n + distinct, n + distinct)
+
+
 def test_counts_and_checks_agree_with_the_build(spark, small_dir):
     build = {r["table_name"]: r for r in jobs.build_warehouse(spark, small_dir).collect()}
     counts = {r["table_name"]: r["row_count"] for r in jobs.table_row_counts(spark, small_dir).collect()}
