@@ -21,8 +21,8 @@ from starlane.session import stored
 
 SIEVE_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15
-CENTRES = 3
-ROUNDS = 3
+# Items drawn from each token, round by round. One joins most small groups; more are for what large ones leave over.
+CENTRES = (1, 4, 4)
 
 
 def rekeyed(column: str) -> Column:
@@ -73,11 +73,11 @@ def compare_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def _stars(shared: DataFrame, seed: int, enough: Callable[[Column, Column], Column]) -> DataFrame:
+def _stars(shared: DataFrame, seed: int, centres: int, enough: Callable[[Column, Column], Column]) -> DataFrame:
     """Pairs of items with a few items chosen from each of their tokens, if they share enough tokens."""
     chosen = shared.groupBy("token").agg(F.array_distinct(F.array(*[
-        F.min(F.struct(F.xxhash64("item", F.lit(seed + i)).alias("draw"), "item", "n", "label")).dropFields("draw")
-        for i in range(CENTRES)])).alias("centres"))
+        F.min(F.struct(F.xxhash64("item", F.lit(seed), F.lit(i)).alias("draw"), "item", "n", "label")).dropFields("draw")
+        for i in range(centres)])).alias("centres"))
     met = shared.join(chosen.select(rekeyed("token").alias("token"), "centres"), "token").select(
         "item", "n", "label", F.explode("centres").alias("centre"))
     return (met.where(F.col("label") != F.col("centre.label"))
@@ -105,19 +105,19 @@ def similar_components(items: DataFrame, alike: Callable[[DataFrame], DataFrame]
     tokens = index.groupBy("token").count().where("count > 1").select(rekeyed("token").alias("token"))
     shared = stored(index.join(tokens, "token").withColumn("label", F.col("item")), "shared-tokens")
     links = None
-    for seed in range(ROUNDS):
-        new = stored(alike(stored(_stars(shared, seed * CENTRES, enough), "star-pairs")), "star-links")
+    for seed, centres in enumerate(CENTRES):
+        new = stored(alike(stored(_stars(shared, seed, centres, enough), "star-pairs")), "star-links")
         links = new if links is None else links.unionByName(new)
         labels = linked_components(links).select(F.col("node").alias("item"), "component")
         shared = stored(_mixed(shared.drop("label").join(labels, "item", "left")
                                .select("token", "item", "n", F.coalesce("component", "item").alias("label"))),
                         "open-tokens")
-    rest = shared.join(items.select("item", "tokens"), "item")
-    a = rest.select("token", *[F.col(c).alias(f"a_{c}") for c in ("item", "n", "label", "tokens")])
-    b = rest.select("token", *[F.col(c).alias(f"b_{c}") for c in ("item", "n", "label", "tokens")])
-    # A pair comes from the first token that both have, and only if they share enough of them.
-    common = F.array_intersect("a_tokens", "b_tokens")
-    pairs = a.join(b, (a.token == b.token) & (F.col("a_item") < F.col("b_item")) & (F.col("a_label") != F.col("b_label"))
-                   & (F.size(common) >= enough(F.col("a_n"), F.col("b_n"))) & (F.get(common, F.lit(0)) == a.token))
-    more = alike(stored(pairs.select(F.col("a_item").alias("a"), F.col("b_item").alias("b")).distinct(), "other-pairs"))
+    a = shared.select("token", *[F.col(c).alias(f"a_{c}") for c in ("item", "n", "label")])
+    b = shared.select("token", *[F.col(c).alias(f"b_{c}") for c in ("item", "n", "label")])
+    least = enough(F.col("a_n"), F.col("b_n"))
+    rest = (a.join(b, "token")
+            .where((F.col("a_item") < F.col("b_item")) & (F.col("a_label") != F.col("b_label")) & least.isNotNull())
+            .groupBy(F.col("a_item").alias("a"), F.col("b_item").alias("b"), least.alias("enough")).count()
+            .where("count >= enough"))
+    more = alike(stored(rest.select("a", "b"), "other-pairs"))
     return linked_components(links.unionByName(more))
