@@ -112,6 +112,8 @@ def similar_components(items: DataFrame, alike: Callable[[DataFrame], DataFrame]
         shared = stored(_mixed(shared.drop("label").join(labels, "item", "left")
                                .select("token", "item", "n", F.coalesce("component", "item").alias("label"))),
                         "open-tokens")
+        if shared.isEmpty():  # every token lies within one component
+            return labels.select(F.col("item").alias("node"), "component")
     a = shared.select("token", *[F.col(c).alias(f"a_{c}") for c in ("item", "n", "label")])
     b = shared.select("token", *[F.col(c).alias(f"b_{c}") for c in ("item", "n", "label")])
     least = enough(F.col("a_n"), F.col("b_n"))
