@@ -32,6 +32,13 @@ def _with_smallest(links: DataFrame) -> DataFrame:
         .select("a", "b", F.least("a", "m").alias("m"))
 
 
+def _are_stars(both: DataFrame) -> bool:
+    """Whether every record is either the smallest of its neighbourhood or has one neighbour, a smaller one."""
+    tangled = (both.where("a != b").groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.min("b").alias("b"))
+               .where("n > 1 and b < a"))
+    return tangled.agg(F.count(F.lit(1))).first()[0] == 0
+
+
 def linked_components(links: DataFrame) -> DataFrame:
     """(node, component) for every record in ``links``, a table of pairs (a, b).
 
@@ -40,20 +47,16 @@ def linked_components(links: DataFrame) -> DataFrame:
     """
     current = stored(links.where("a is not null and b is not null")
                      .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
     while True:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        if _are_stars(both):
+            return both.groupBy("a").agg(F.min("b").alias("b")).select(
+                F.col("a").alias("node"), F.least("a", "b").alias("component"))
         large = (_with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(current.where("a = b")).distinct())
         small = _with_smallest(large)
-        rewired = (small.select(F.col("b").alias("a"), F.col("m").alias("b"))
-                   .unionByName(small.select("a", F.col("m").alias("b"))).distinct())
-        current = stored(rewired, "links")
-        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return current.groupBy("a").agg(F.min("b").alias("b")).select(
-                F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+        current = stored(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
+                         .unionByName(small.select("a", F.col("m").alias("b"))).distinct(), "links")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
