@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from starlane.llm.linking import Sieve, compare_sets, rekeyed, similar_components
 from starlane.llm.text import as_strings, byte_class, slices, windows, words_of
-from starlane.operators.components import linked_components
 from starlane.session import stored
 
 SHINGLE_WORDS = 5
@@ -169,9 +168,10 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
             pairs = pairs.join(own, side, "left").withColumn(side, F.coalesce("class", side)).drop("class")
         return compare(pairs)
 
-    found = similar_components(index, alike, _prefix_overlap(percent))
-    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(within)
-    labels = linked_components(links).select(F.col("node").alias("class"), "component")
+    def possible(a: Column, b: Column, overlap: Column) -> Column:
+        return (a + b) * percent <= overlap * (100 + percent)
+
+    labels = similar_components(index, alike, _prefix_overlap(percent), within, possible).withColumnRenamed("node", "class")
     placed = members.select("digest", "class").join(labels, "class", "left") \
         .select(rekeyed("digest").alias("digest"), F.coalesce("component", "class").alias("component"))
     return described.select("item", "n", "digest").join(placed, "digest", "left").select(
