@@ -19,6 +19,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
@@ -78,27 +79,34 @@ def blocks(rows: Iterable, text: int = 1) -> Iterator[list]:
         yield block
 
 
-def narrow(values: np.ndarray) -> bytes:
-    """Counts in the smallest unsigned type that holds them all."""
-    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+def encode_counts(values: np.ndarray) -> bytes:
+    """Counts as one byte each, with those from 255 on in full behind them, compressed."""
+    small = np.minimum(values, 255).astype(np.uint8)
+    return zstandard.compress(small.tobytes() + values[values >= 255].astype("<i8").tobytes(), 1)
 
 
-def widen(data: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(data, dtype=f"<u{len(data) // count}" if count else "u1").astype(np.int64)
+def decode_counts(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` counts that ``encode_counts`` was given."""
+    plain = zstandard.decompress(data)
+    values = np.frombuffer(plain, dtype=np.uint8, count=count).astype(np.int64)
+    values[values == 255] = np.frombuffer(plain, dtype="<i8", offset=count)
+    return values
 
 
 def ask_owners(spark: SparkSession, rows: RDD, questions: Callable[[int, Iterator], Iterator[Keys]],
-               answer: Callable[[list[Keys]], list[bytes]], folder: str, owners: int) -> None:
+               answer: Callable[[list[Keys]], list[bytes]], folder: str, owners: int,
+               bits: int = 64) -> None:
     """Send the keys of every block to their owners and store the answers under ``folder``.
 
     ``questions`` walks through a partition, given its number and rows, and
     yields the keys of each block. ``answer`` gets all lists that one owner
     received, and returns for each the bytes that its sender shall have. An
     owner holds all keys of its range at once, and keys must spread evenly over
-    64 bits.
+    64 bits. Owners tell keys apart by their first ``bits`` bits.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = np.array([(i << 64) // owners for i in range(owners)], dtype=np.uint64)
+    unused = np.uint64(64 - bits)
 
     def send(part: int, own: Iterator) -> Iterator[tuple]:
         for number, (keys, counts) in enumerate(questions(part, own)):
@@ -106,11 +114,11 @@ def ask_owners(spark: SparkSession, rows: RDD, questions: Callable[[int, Iterato
             for owner in range(owners):
                 first, end = edges[owner], edges[owner + 1]
                 if end > first:
-                    yield (part, number, owner, end - first, encode_keys(keys[first:end] - bounds[owner]),
-                           narrow(counts[first:end]))
+                    yield (part, number, owner, end - first, encode_keys((keys[first:end] - bounds[owner]) >> unused),
+                           encode_counts(counts[first:end]))
 
     def reply(asked: pd.DataFrame) -> pd.DataFrame:
-        lists = [(decode_keys(code, n), widen(counts, n))
+        lists = [(decode_keys(code, n), decode_counts(counts, n))
                  for code, n, counts in zip(asked.code, asked.n, asked.counts)]
         return asked[["part", "block", "owner", "n"]].assign(reply=answer(lists))
 
@@ -180,12 +188,12 @@ def totals(lists: list[Keys]) -> list[bytes]:
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sums, keys = np.add.reduceat(counts[order], first), keys[first]
-    return [narrow(sums[np.searchsorted(keys, own)]) for own, _ in lists]
+    return [encode_counts(sums[np.searchsorted(keys, own)]) for own, _ in lists]
 
 
 def joined(replies: list[tuple[int, bytes]]) -> np.ndarray:
     """Counts from all owners in the order of the sender's keys."""
-    return np.concatenate([widen(data, n) for n, data in replies] or [np.zeros(0, dtype=np.int64)])
+    return np.concatenate([decode_counts(data, n) for n, data in replies] or [np.zeros(0, dtype=np.int64)])
 
 
 def owners_for(docs: DataFrame, text: str, chars: int) -> int:

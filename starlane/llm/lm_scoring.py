@@ -24,6 +24,8 @@ from starlane.session import run_folder
 ORDER = 3
 BACKOFF = 0.4
 OWNER_CHARS = 8 << 20
+# Hashes have so many bits more than the corpus's length needs: under two n-grams in a million meet another's count.
+SPARE_BITS = 20
 WORD_BYTES = ~byte_class((0x09, 0x0D), (0x20, 0x20))
 # The n-gram of no words; its count is the number of words.
 EMPTY = np.uint64(0x5851F42D4C957F2D)
@@ -82,8 +84,9 @@ def score_documents(docs: DataFrame, order: int = ORDER, key: str = "doc_id", te
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("bigint"), F.col(text)).rdd
     answers = run_folder(spark, "ngram-counts")
+    owners = owners_for(docs, text, OWNER_CHARS)
     ask_owners(spark, rows, lambda part, own: (_counted(_words(block), order) for block in blocks(own)), totals,
-               answers, owners_for(docs, text, OWNER_CHARS))
+               answers, owners, min(64, (owners * OWNER_CHARS).bit_length() + SPARE_BITS))
 
     def score(part: int, own: Iterator) -> Iterator[tuple]:
         for block, replies in answered_blocks(part, own, answers):

@@ -101,6 +101,12 @@ def test_key_code_round_trip(keys):
     assert (exchange.decode_keys(exchange.encode_keys(array), len(array)) == array).all()
 
 
+@given(st.lists(st.one_of(st.integers(1, 300), st.integers(1, 2 ** 62))))
+def test_count_code_round_trip(counts):
+    code = exchange.encode_counts(np.array(counts, dtype=np.int64))
+    assert exchange.decode_counts(code, len(counts)).tolist() == counts
+
+
 def test_shards_are_even_repeatable_and_complete(spark, docs, empty):
     rows = docs.select("doc_id", "key")
     repeated = rows.unionByName(rows.where("doc_id < 7"))
