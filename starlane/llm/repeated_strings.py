@@ -110,29 +110,34 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, key: str = "d
     runs_seen, windows_seen = run_folder(spark, "run-counts"), run_folder(spark, "window-counts")
     owners = owners_for(docs, text, OWNER_CHARS)
 
-    def whole(block: list) -> Keys:
-        return _distinct([codes for _, data in _texts(block, length)
-                          for runs in [find_runs(data, length, gram)] for codes in (runs.anchors, runs.spans)])
+    def described(block: list) -> list[tuple[int, Runs]]:
+        return [(i, find_runs(data, length, gram)) for i, data in _texts(block, length)]
 
-    def judged(block: list, replies: list) -> Iterator[tuple[int, Runs, np.ndarray, np.ndarray]]:
+    def whole(found: list[tuple[int, Runs]]) -> Keys:
+        return _distinct([codes for _, runs in found for codes in (runs.anchors, runs.spans)])
+
+    def judged(block: list, replies: list) -> list[tuple[int, Runs, np.ndarray, np.ndarray]]:
         """Each text's runs: which are repeated as a whole, and which windows need a look of their own."""
-        keys, _ = whole(block)
+        found = described(block)
+        keys, _ = whole(found)
         counts = joined(replies)
-        for i, data in _texts(block, length):
-            runs = find_runs(data, length, gram)
+        out = []
+        for i, runs in found:
             spans = counts[np.searchsorted(keys, runs.spans)]
             differ = counts[np.searchsorted(keys, runs.anchors)] > spans
-            yield i, runs, spans > 1, _places(runs.first[differ], runs.last[differ])
+            out.append((i, runs, spans > 1, _places(runs.first[differ], runs.last[differ])))
+        return out
 
-    def single(block: list, replies: list) -> Keys:
-        return _distinct([runs.windows(starts) for _, runs, _, starts in judged(block, replies)])
+    def single(found: list[tuple[int, Runs, np.ndarray, np.ndarray]]) -> Keys:
+        return _distinct([runs.windows(starts) for _, runs, _, starts in found])
 
     def cut(part: int, own: Iterator) -> Iterator[tuple]:
         for block, first, second in answered_blocks(part, own, runs_seen, windows_seen):
-            keys, _ = single(block, first)
+            found = judged(block, first)
+            keys, _ = single(found)
             counts = joined(second)
             gone = {}
-            for i, runs, repeated, starts in judged(block, first):
+            for i, runs, repeated, starts in found:
                 depth = np.zeros(len(runs.sums), dtype=np.int64)
                 np.add.at(depth, runs.first[repeated], 1)
                 np.add.at(depth, runs.last[repeated] + length, -1)
@@ -147,8 +152,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, key: str = "d
                 yield (name, len(data), int(mask.sum()), int(np.count_nonzero(np.diff(mask.astype(np.int8), prepend=0) == 1)),
                        hashlib.sha256(kept).hexdigest(), *([kept] if keep_text else []))
 
-    ask_owners(spark, rows, lambda part, own: map(whole, blocks(own)), totals, runs_seen, owners)
-    ask_owners(spark, rows, lambda part, own: (single(*b) for b in answered_blocks(part, own, runs_seen)), totals,
+    ask_owners(spark, rows, lambda part, own: (whole(described(block)) for block in blocks(own)), totals, runs_seen, owners)
+    ask_owners(spark, rows, lambda part, own: (single(judged(*b)) for b in answered_blocks(part, own, runs_seen)), totals,
                windows_seen, owners)
     return spark.createDataFrame(
         rows.mapPartitionsWithIndex(cut), "key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, "
