@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.llm import (decontamination, exact_dedup, language_id, lm_scoring, ngram_join,
-                          packing, paragraph_dedup, repeated_strings, sharding, token_files)
+                          packing, paragraph_dedup, passages, repeated_strings, sharding, token_files)
 from starlane.session import run_folder
 
 END_ID = 1
@@ -92,10 +92,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs of 25 words or more that repeat another one, and where the one that stays is."""
-    found = paragraph_dedup.repeated_paragraphs(_table(spark, data_dir, "documents"))
-    return found.select(F.col("key").alias("doc_id"), "paragraph", "n_words", F.col("kept_key").alias("kept_doc_id"),
-                        "kept_paragraph")
+    """Passages of 25 words or more that repeat another one, and where the one that stays is.
+
+    They are whole lines, also slightly changed, and equal words anywhere in the texts.
+    """
+    docs = _table(spark, data_dir, "documents")
+    places = ["key", "first_word", "n_words", "kept_key", "kept_first_word"]
+    found = passages.join_spans(paragraph_dedup.repeated_paragraphs(docs).select(*places)
+                                .unionByName(passages.repeated_passages(docs).select(*places)))
+    return found.select(F.col("key").alias("doc_id"), "first_word", "n_words", F.col("kept_key").alias("kept_doc_id"),
+                        "kept_first_word")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

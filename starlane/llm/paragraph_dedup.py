@@ -51,14 +51,15 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _paragraphs(texts: pa.Array, least: int, size: int):
-    """Lines of ``least`` words or more: text, number, words, shingle hashes (sorted, distinct) and digest."""
+    """Lines of ``least`` words or more: text, number, first word, words, shingle hashes (sorted, distinct) and digest."""
     lines, doc, number = _lines(texts)
     words = words_of(lines, WORD_BYTES)
     codes = windows(words.hashes, size)
+    begin = words.bounds[np.searchsorted(doc, doc)]
     for i in np.flatnonzero(np.diff(words.bounds) >= max(least, size)).tolist():
         first, end = words.bounds[i], words.bounds[i + 1]
         own = words.hashes[first:end]
-        yield int(doc[i]), int(number[i]), int(end - first), np.unique(codes[first:end - size + 1]), \
+        yield int(doc[i]), int(number[i]), int(first - begin[i]), int(end - first), np.unique(codes[first:end - size + 1]), \
             hashlib.md5(own.tobytes()).digest()
 
 
@@ -66,8 +67,9 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, least_words: in
                         key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each paragraph that repeats another, with the place of the one that stays.
 
-    Returns key, paragraph (its line number from 0), n_words, kept_key and
-    kept_paragraph. Paragraphs are alike if their sets of five-word shingles
+    Returns key, paragraph (its line number from 0), n_words, kept_key,
+    kept_paragraph, and the numbers of both paragraphs' first words in their
+    texts (first_word, kept_first_word). Paragraphs are alike if their sets of five-word shingles
     have a Jaccard similarity of ``percent`` or more; of a component the one in
     the document with the smallest key stays. Lines of fewer than
     ``least_words`` words, such as headings and list entries, are no passages
@@ -83,17 +85,17 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, least_words: in
             column, keys = as_strings(batch.column("text")), batch.column("key").to_pylist()
             for first, end in slices(column, SLICE):
                 out = []
-                for doc, number, words, codes, digest in _paragraphs(column[first:end], least_words, SHINGLE_WORDS):
+                for doc, number, begin, words, codes, digest in _paragraphs(column[first:end], least_words, SHINGLE_WORDS):
                     lowest = mix(np.min(codes * factors[:, None], axis=1)).reshape(bands, width)
                     tokens = windows(lowest.ravel(), width)[::width] + np.arange(bands, dtype=np.uint64)
-                    out.append((keys[first + doc], number, words, len(codes), digest, tokens.view(np.int64)))
-                kinds = [pa.int64()] * 4 + [pa.binary(), pa.list_(pa.int64())]
+                    out.append((keys[first + doc], number, begin, words, len(codes), digest, tokens.view(np.int64)))
+                kinds = [pa.int64()] * 5 + [pa.binary(), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 6, kinds)],
-                    names=["key", "paragraph", "n_words", "n", "item", "tokens"])
+                    [pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 7, kinds)],
+                    names=["key", "paragraph", "first_word", "n_words", "n", "item", "tokens"])
 
-    signed = stored(rows.mapInArrow(sign, "key bigint, paragraph bigint, n_words bigint, n bigint, item binary, "
-                                          "tokens array<bigint>"), "paragraph-signatures")
+    signed = stored(rows.mapInArrow(sign, "key bigint, paragraph bigint, first_word bigint, n_words bigint, n bigint, "
+                                          "item binary, tokens array<bigint>"), "paragraph-signatures")
     classes = signed.groupBy("item").agg(F.first("n").alias("n"), F.first("tokens").alias("tokens"))
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, least_words: in
                 batch = batch.filter(pa.array(sieve.value.passes(batch.column("place").to_numpy())))
                 column, keys = as_strings(batch.column("text")), batch.column("key").to_pylist()
                 for first, end in slices(column, SLICE):
-                    out = [(keys[first + doc], number, codes.tobytes()) for doc, number, _, codes, _
+                    out = [(keys[first + doc], number, codes.tobytes()) for doc, number, _, _, codes, _
                            in _paragraphs(column[first:end], least_words, SHINGLE_WORDS)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 3, [pa.int64(), pa.int64(), pa.binary()])],
@@ -123,15 +125,16 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, least_words: in
         return F.when(F.least(a, b) * 100 >= F.greatest(a, b) * percent, F.lit(1))
 
     labels = similar_components(classes, alike, enough)
-    placed = stored(signed.select("key", "paragraph", "n_words", "item")
+    placed = stored(signed.select("key", "paragraph", "first_word", "n_words", "item")
                     .join(labels.withColumnRenamed("node", "item"), "item", "left")
-                    .select("key", "paragraph", "n_words", F.coalesce("component", "item").alias("component")),
+                    .select("key", "paragraph", "first_word", "n_words", F.coalesce("component", "item").alias("component")),
                     "paragraph-components")
-    kept = placed.groupBy("component").agg(F.min(F.struct("key", "paragraph")).alias("kept"), F.count(F.lit(1)).alias("size"))
+    kept = placed.groupBy("component").agg(F.min(F.struct("key", "paragraph", "first_word")).alias("kept"), F.count(F.lit(1)).alias("size"))
     return (placed.join(kept.where("size > 1").select(rekeyed("component").alias("component"), "kept"), "component")
-            .where(F.struct("key", "paragraph") != F.col("kept"))
+            .where(F.struct("key", "paragraph", "first_word") != F.col("kept"))
             .select("key", "paragraph", "n_words", F.col("kept.key").alias("kept_key"),
-                    F.col("kept.paragraph").alias("kept_paragraph")))
+                    F.col("kept.paragraph").alias("kept_paragraph"), "first_word",
+                    F.col("kept.first_word").alias("kept_first_word")))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

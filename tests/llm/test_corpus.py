@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starlane.llm import (decontamination, exact_dedup, exchange, language_id, lm_scoring, ngram_join, packing,
-                          paragraph_dedup, repeated_strings, sharding, token_files)
+                          paragraph_dedup, passages, repeated_strings, sharding, token_files)
 from starlane.llm.encoding import Encoder
 
 SCHEMA = "doc_id bigint, text string, lang string, key string"
@@ -191,6 +191,27 @@ def test_repeated_paragraphs(docs, empty, texts):
     assert paragraph_dedup.repeated_paragraphs(empty).count() == 0
 
 
+def test_passages_inside_lines_and_over_line_breaks(spark, docs, empty, texts):
+    rng = random.Random(5)
+    shared = _sentence(rng, 51).split()  # made-up words, as are those around them
+    own = [_sentence(rng, n) for n in (30, 60, 80, 20)]
+    rows = [(1, f"{own[0]} {' '.join(shared)} {own[1]}"), (2, f"{own[2]} {' '.join(shared)}"),
+            (3, f"{own[3]} {' '.join(shared[:20])}\n{' '.join(shared[20:])} {own[0][:50]}"), (4, None)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, found.collect())) == [(2, 80, 51, 1, 30), (3, 20, 51, 1, 30)]
+    seen, covered = {}, defaultdict(set)
+    for key in sorted(texts):
+        w = _words(texts[key])
+        for i in range(len(w) - 24):
+            if seen.setdefault(tuple(w[i:i + 25]), (key, i)) != (key, i):
+                covered[key] |= set(range(i, i + 25))
+    got = defaultdict(set)
+    for r in passages.repeated_passages(docs).collect():
+        got[r["key"]] |= set(range(r["first_word"], r["first_word"] + r["n_words"]))
+    assert got == covered
+    assert passages.repeated_passages(empty).count() == 0
+
+
 def test_repeated_strings(docs, empty, texts):
     size, seen = 40, Counter()
     data = {k: (t or "").encode() for k, t in texts.items()}
