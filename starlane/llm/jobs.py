@@ -94,12 +94,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 25 words or more that repeat another one, and where the one that stays is.
 
-    They are whole lines, also slightly changed, and equal words anywhere in the texts.
+    They are whole lines and any stretches of words, however the texts break
+    them into lines; both may be slightly changed.
     """
     docs = _table(spark, data_dir, "documents")
     places = ["key", "first_word", "n_words", "kept_key", "kept_first_word"]
     found = passages.join_spans(paragraph_dedup.repeated_paragraphs(docs).select(*places)
-                                .unionByName(passages.repeated_passages(docs).select(*places)))
+                                .unionByName(passages.repeated_passages(docs, changed=passages.CHANGED_WORDS)))
     return found.select(F.col("key").alias("doc_id"), "first_word", "n_words", F.col("kept_key").alias("kept_doc_id"),
                         "kept_first_word")
 

@@ -3,7 +3,8 @@
 Lines play no part here. Of every stretch of ``least_words`` words one short
 seed is chosen by its content, so equal passages have equal seeds. Each seed
 leads to the first place where it stands; the words around both places are then
-compared one by one, which gives the passage its true ends.
+compared one by one, which gives the passage its true ends. On request, a few changed,
+added or missing words do not end a passage.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from starlane.session import stored
 
 LEAST_WORDS = 25
 SEED_WORDS = 16
+CHANGED_WORDS = 5
 SLICE = 1 << 19
 SPAN = "key bigint, first_word bigint, n_words bigint, kept_key bigint, kept_first_word bigint"
 
@@ -39,34 +41,47 @@ def _seeds(texts: pa.Array, least: int, size: int) -> tuple[np.ndarray, np.ndarr
     return doc[at], at - words.bounds[doc[at]], codes[at]
 
 
-def _equal_runs(x: np.ndarray, y: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
-    """(first, end) of the runs of ``least`` or more places where both arrays agree."""
-    edges = np.flatnonzero(np.diff((x == y).astype(np.int8), prepend=0, append=0))
-    for first, end in edges.reshape(-1, 2).tolist():
-        if end - first >= least:
-            yield first, end
+def _equal_runs(x: np.ndarray, y: np.ndarray, changed: int) -> Iterator[tuple[int, int]]:
+    """(first, end) of the runs where both arrays agree, up to ``changed`` places in a row aside.
+
+    Between two changes there must be more equal places than changed ones may be.
+    """
+    edges = np.flatnonzero(np.diff((x == y).astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+    edges = edges[edges[:, 1] - edges[:, 0] > changed]
+    if len(edges):
+        apart = edges[1:, 0] - edges[:-1, 1] > changed
+        yield from zip(edges[np.append(True, apart), 0].tolist(), edges[np.append(apart, True), 1].tolist())
 
 
-def join_spans(spans: DataFrame) -> DataFrame:
-    """Spans of a text that touch or overlap and repeat the same text, as one."""
+def join_spans(spans: DataFrame, changed: int | None = None) -> DataFrame:
+    """Spans of a text that touch or overlap and repeat the same text, as one.
+
+    With ``changed``, up to so many words may lie between two spans, and their
+    distance may differ by as many words in the text they repeat.
+    """
     own = Window.partitionBy("key", "kept_key").orderBy("first_word", "n_words", "kept_first_word")
     before = own.rowsBetween(Window.unboundedPreceding, -1)
-    end = F.col("first_word") + F.col("n_words")
-    begins = F.coalesce(F.col("first_word") > F.max(end).over(before), F.lit(True))
-    return (spans.withColumn("begins", begins.cast("int")).withColumn("number", F.sum("begins").over(own))
-            .groupBy("key", "kept_key", "number")
+    end, shift = F.col("first_word") + F.col("n_words"), F.col("first_word") - F.col("kept_first_word")
+    begins = F.col("first_word") > F.max(end).over(before) + (changed or 0)
+    if changed is not None:
+        begins |= F.abs(shift - F.lag(shift).over(own)) > changed
+    return (spans.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
+            .withColumn("number", F.sum("begins").over(own)).groupBy("key", "kept_key", "number")
             .agg(F.min("first_word").alias("first_word"), F.max(end).alias("end"),
                  F.min_by("kept_first_word", F.struct("first_word", "kept_first_word")).alias("kept_first_word"))
             .select("key", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "kept_key", "kept_first_word"))
 
 
-def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, changed: int = 0,
+                      key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each passage of ``least_words`` words or more that also stands at an earlier place.
 
     Returns key, first_word (its number in the text, from 0), n_words, kept_key
     and kept_first_word. Places are ordered by key, then by word. Words are
     compared without the case of A-Z; spaces and line breaks between them do
-    not count. Texts without a key are left out, as no row could name them.
+    not count. Up to ``changed`` words in a row may differ inside a passage, if
+    ``least_words`` words in a row are equal somewhere in it. Texts without a
+    key are left out, as no row could name them.
     """
     size = min(SEED_WORDS, least_words)
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).where("key is not null")
@@ -82,11 +97,12 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str
     seeds = stored(rows.mapInArrow(find, "key bigint, start bigint, code bigint"), "passage-seeds")
     firsts = (seeds.groupBy("code").agg(F.min(F.struct("key", "start")).alias("kept"), F.count(F.lit(1)).alias("times"))
               .where("times > 1").select(rekeyed("code").alias("code"), "kept"))
-    # Seeds at the same distance from their first places are looked at together. A run of equal words that
-    # reaches ``least_words`` beyond the outermost seeds would hold another seed.
+    # Seeds at the same distance from their first places are looked at together. A run of ``least_words`` equal
+    # words holds a seed, so the outermost seeds are followed by less than one run, a change and another run.
+    reach = 2 * least_words + changed
     links = stored(seeds.join(firsts, "code").where(F.struct("key", "start") != F.col("kept"))
                    .groupBy("key", F.col("kept.key").alias("kept_key"), (F.col("start") - F.col("kept.start")).alias("shift"))
-                   .agg((F.min("start") - least_words).alias("low"), (F.max("start") + size + least_words).alias("high")),
+                   .agg((F.min("start") - reach).alias("low"), (F.max("start") + size + reach).alias("high")),
                    "passage-links")
     kept = [(F.col(c) - F.col("shift")).alias(c) for c in ("low", "high")]
     places = (links.select("key", "low", "high").unionByName(links.select(F.col("kept_key").alias("key"), *kept)).distinct()
@@ -121,8 +137,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str
                 first = max(x_first, y_first)
                 x, y = x[first - x_first:], y[first - y_first:]
                 both = min(len(x), len(y))
-                out += [(name, first + a, b - a, other, first + a - shift) for a, b in _equal_runs(x[:both], y[:both], least_words)]
+                out += [(name, first + a, b - a, other, first + a - shift) for a, b in _equal_runs(x[:both], y[:both], changed)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*out)) or [()] * 5],
                                              names=["key", "first_word", "n_words", "kept_key", "kept_first_word"])
 
-    return join_spans(both.mapInArrow(compare, SPAN))
+    return join_spans(join_spans(both.mapInArrow(compare, SPAN), changed).where(F.col("n_words") >= least_words))

@@ -212,6 +212,19 @@ def test_passages_inside_lines_and_over_line_breaks(spark, docs, empty, texts):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_changed_passages_in_short_lines(spark):
+    rng = random.Random(7)
+    words = _sentence(rng, 90).split()  # made-up words, wrapped at 12 and at 9 words a line
+    other = words[:40] + ["changed"] + words[41:65] + ["one", "more"] + words[65:]
+
+    def wrapped(own: list[str], n: int) -> str:
+        return "\n".join(" ".join(own[i:i + n]) for i in range(0, len(own), n))
+
+    rows = [(1, wrapped(_sentence(rng, 24).split() + words, 12)), (2, wrapped(other + _sentence(rng, 30).split(), 9))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), changed=5)
+    assert list(map(tuple, found.collect())) == [(2, 0, 92, 1, 24)]
+
+
 def test_repeated_strings(docs, empty, texts):
     size, seen = 40, Counter()
     data = {k: (t or "").encode() for k, t in texts.items()}
