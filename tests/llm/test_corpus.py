@@ -266,6 +266,13 @@ def test_scores_follow_the_counts_of_other_documents(docs, empty, texts):
     assert lm_scoring.score_documents(empty).count() == 0
 
 
+def test_scores_tell_words_with_nearly_equal_hashes_apart(spark):
+    # Made-up words whose hashes agree in their first 44 bits.
+    rows = [(1, "yjdvenea"), (2, "vjhireai")]
+    found = lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [r["log_score"] for r in found] == pytest.approx([math.log10(0.5)] * 2)
+
+
 def test_contamination(spark, docs, empty, texts):
     tests = [(1, " ".join(texts[3].split()[:14]).upper().replace("É", "é") or None), (2, None), (None, texts[95].split("\n")[1]),
              (4, "word word")]
