@@ -62,9 +62,11 @@ def join_spans(spans: DataFrame, changed: int | None = None) -> DataFrame:
     own = Window.partitionBy("key", "kept_key").orderBy("first_word", "n_words", "kept_first_word")
     before = own.rowsBetween(Window.unboundedPreceding, -1)
     end, shift = F.col("first_word") + F.col("n_words"), F.col("first_word") - F.col("kept_first_word")
-    begins = F.col("first_word") > F.max(end).over(before) + (changed or 0)
-    if changed is not None:
-        begins |= F.abs(shift - F.lag(shift).over(own)) > changed
+    if changed is None:
+        begins = F.col("first_word") > F.max(end).over(before)
+    else:
+        begins = ((F.col("first_word") > F.lag(end).over(own) + changed)
+                  | (F.abs(shift - F.lag(shift).over(own)) > changed))
     return (spans.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
             .withColumn("number", F.sum("begins").over(own)).groupBy("key", "kept_key", "number")
             .agg(F.min("first_word").alias("first_word"), F.max(end).alias("end"),
