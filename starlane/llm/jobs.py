@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.llm import (decontamination, exact_dedup, language_id, lm_scoring, ngram_join,
-                          packing, paragraph_dedup, passages, repeated_strings, sharding, token_files)
+                          packing, paragraph_dedup, passages, repeated_strings, sharding, token_files, toxicity)
 from starlane.session import run_folder
 
 END_ID = 1
 SHARDS = 24
+TOXIC_SCORE = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,6 +86,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, by a model that never saw the labels of a quarter of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.train_on(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share 85 percent of their four-word shingles."""
     found = ngram_join.similar_documents(_table(spark, data_dir, "documents"), size=4, percent=85)
