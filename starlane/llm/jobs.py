@@ -88,11 +88,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, by a model that never saw the labels of a quarter of them."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn(
-        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train_on(docs.where(~F.col("held_out")).join(labels, "doc_id"))
-    return toxicity.score_toxicity(docs, model).select(
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train_on(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs.withColumn("held_out", held_out), model).select(
         "doc_id", "held_out", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 

@@ -171,26 +171,31 @@ def constant(label: float) -> ToxicityModel:
     return ToxicityModel(np.zeros(BUCKETS), 30.0 if label else -30.0)
 
 
-def train_on(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+def train_on(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+             label: str = "toxic") -> ToxicityModel:
     """Fit a model to a sample of labelled documents.
 
-    The sample holds about ``SAMPLE_PER_CLASS`` documents of each label, chosen
-    by a hash of their keys, and ``SAMPLE_CHARS`` characters from a random place
-    of each. Rows without text or with a label other than 0 and 1 are left
-    out. If all labels are equal, every document gets that one.
+    ``labels`` has the columns ``key`` and ``label``. The sample holds about
+    ``SAMPLE_PER_CLASS`` documents of each label, chosen by a hash of their
+    keys, and ``SAMPLE_CHARS`` characters from a random place of each. Labels
+    other than 0 and 1, or without a key, are left out, and so are documents
+    without text. If all labels are equal, every document gets that one;
+    without labels none is toxic.
     """
-    usable = labelled.where(F.col(label).isin(0, 1) & (F.length(text) > 0))
+    usable = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
     sizes = {int(row[0]): row[1] for row in usable.groupBy(label).count().collect()}
     if len(sizes) < 2:
         return constant(1 in sizes)
     kept = F.when(F.col(label) == 1, SAMPLE_PER_CLASS / sizes[1]).otherwise(SAMPLE_PER_CLASS / sizes[0])
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) / 1_000_000
+    # Chosen before they meet the texts: a few thousand keys go to every task, and no text is shuffled.
+    chosen = usable.where(draw < kept).select(key, F.col(label).cast("int").alias("label"))
     start = F.pmod(F.xxhash64(F.lit("start"), F.col(key)),
                    F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(1))).cast("int")
-    rows = usable.where(draw < kept).select(
-        F.col(label).cast("int"), F.substring(text, start + 1, F.lit(SAMPLE_CHARS)), F.xxhash64(key)).collect()
+    rows = docs.where(F.length(text) > 0).select(key, text).join(F.broadcast(chosen), key).select(
+        "label", F.substring(text, start + 1, F.lit(SAMPLE_CHARS)), F.xxhash64(key)).collect()
     rows.sort(key=lambda r: (r[2], r[1]))
-    return train(as_strings(pa.array([r[1] for r in rows], pa.large_string())), np.array([r[0] for r in rows]))
+    return train(as_strings(pa.array([r[1] for r in rows], pa.large_string())), np.array([r[0] for r in rows], dtype=int))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -121,7 +121,8 @@ def _made_up_documents(count: int, seed: int) -> list[tuple[int, str, int]]:
 def test_toxicity_recognises_unseen_forms(spark):
     labelled = spark.createDataFrame(_made_up_documents(200, 1), "doc_id long, text string, toxic int")
     odd = spark.createDataFrame([(None, None, 1), (900, "", 1), (901, "talo", None), (901, "talo", 7)], labelled.schema)
-    model = toxicity.train_on(labelled.unionByName(odd))
+    everything = labelled.unionByName(odd)
+    model = toxicity.train_on(everything, everything.select("doc_id", "toxic"))
     unseen = spark.createDataFrame(_made_up_documents(100, 2), labelled.schema).withColumn("score", F.lit("replaced"))
     rows = toxicity.score_toxicity(unseen, model).collect()
     right = sum((r["score"] >= 0.5) == (r["toxic"] == 1) for r in rows)
@@ -133,7 +134,7 @@ def test_toxicity_recognises_unseen_forms(spark):
 def test_toxicity_with_one_label_or_none(spark):
     docs = spark.createDataFrame([(1, "some text", 1), (2, "more text", 1)], "doc_id long, text string, toxic int")
     for labelled, high in ((docs, True), (docs.where("doc_id = 3"), False)):
-        scores = [r["score"] for r in toxicity.score_toxicity(docs, toxicity.train_on(labelled)).collect()]
+        scores = [r["score"] for r in toxicity.score_toxicity(docs, toxicity.train_on(docs, labelled)).collect()]
         assert all((s > 0.99) == high for s in scores)
     assert toxicity.score_toxicity(docs.where("doc_id = 3"), toxicity.constant(0.0)).count() == 0
 
