@@ -213,7 +213,7 @@ def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overstay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visa class, admitted travellers who left late or are past due without departure."""
-    return reports.overstay_report(_clean(spark, data_dir))
+    return reports.overstay_report(RawTables(spark, data_dir).arrivals)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,25 @@
-"""Keyed upserts into a current-version table stored as Parquet.
+"""Keyed upserts into a current-version table.
 
 The winning version of a key is the maximum of a total order over whole rows,
 so merging is associative, commutative and idempotent: batches merged in any
 split and any order, or merged again after a restart, give the same table.
 
-The table is stored partitioned by a hash bucket of the key. A merge reads
-only the buckets its batch touches (dynamic partition pruning on the bucket
-column), picks one version per key with a partial aggregation and
-overwrites just those bucket folders (dynamic partition overwrite); every
-other bucket is left as it is.
+The table is stored in hash buckets of the key, about ``rows_per_bucket`` rows
+each, and their number grows with the table. A merge reads and rewrites only
+the buckets its batch touches, so a small batch leaves most of a large table's
+files as they are. A manifest is switched last (``operators/versions.py``): a
+merge that stops on its way leaves the table as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "_bucket"
+from starlane.operators.versions import PART, Version, VersionedTable
+
+ROWS_PER_BUCKET = 1_000_000
 
 
 def nulls_lowest(c: Column) -> Column:
@@ -41,40 +42,47 @@ class CurrentTable:
     """A current-version table at ``path`` keyed by ``key``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str,
-                 order: Column, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
+                 order: Column, rows_per_bucket: int = ROWS_PER_BUCKET):
+        self.table = VersionedTable(spark, path, schema)
         self.key = key
         self.order = order
-        self.buckets = buckets
+        self.rows_per_bucket = rows_per_bucket
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)))
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("string")
 
-    def read(self) -> DataFrame:
-        stored = T.StructType(self.schema.fields + [T.StructField(BUCKET, T.LongType())])
-        try:
-            return self.spark.read.schema(stored).parquet(self.path)
-        except AnalysisException:
-            # No merge has written the table yet.
-            return self.spark.createDataFrame([], stored)
+    def version(self) -> Version:
+        """The table's latest version; its tag is the number of buckets."""
+        return self.table.version()
 
     def current(self) -> DataFrame:
-        return self.read().select(*self.schema.fieldNames())
+        return self.table.read(self.version()).drop(PART)
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch`` (rows with this table's columns) into the table."""
-        rows = self._bucketed(batch.select(*self.schema.fieldNames()))
-        touched = rows.select(BUCKET).distinct()
-        existing = self.read().join(touched, BUCKET, "left_semi")
-        merged = pick_latest(existing.unionByName(rows), self.key, self.order)
-        # A dynamic overwrite stages the new bucket files and swaps them in only
-        # when the job commits, so reading the touched buckets in the same job is
-        # safe and a retried task still finds the old files. Rebalancing by bucket
-        # writes one file per bucket (more when AQE splits a large one) instead of
-        # one per task and bucket.
-        (merged.select(*self.schema.fieldNames(), BUCKET)
-         .hint("rebalance", BUCKET)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        before = self.version()
+        buckets = max(before.tag, 1)
+        rows = batch.select(*self.table.schema.fieldNames())
+        touched = {r[0]: r[1] for r in rows.groupBy(self._bucket(buckets)).count().collect()}
+        if not touched:
+            return
+        size = before.rows + sum(touched.values())
+        if size > 2 * buckets * self.rows_per_bucket:
+            # Too full: deal the whole table anew, with room to grow fourfold.
+            while buckets * self.rows_per_bucket < 2 * size:
+                buckets *= 2
+            touched = before.parts | touched
+        merged = pick_latest(self.table.read(before, touched).drop(PART).unionByName(rows), self.key, self.order)
+        self.table.replace(before, touched, merged.withColumn(PART, self._bucket(buckets)), tag=buckets)
+
+    def changes(self, since: int) -> DataFrame:
+        """Rows of all buckets written after version ``since``: ``_sign`` 1 as they are now, -1 as they were.
+
+        Rows that stayed the same appear with both signs, so sums over
+        ``_sign`` tell exactly what changed.
+        """
+        now, then = self.version(), self.table.version(since)
+        new = [part for part, entry in now.parts.items() if then.parts.get(part) != entry]
+        old = [part for part, entry in then.parts.items() if now.parts.get(part) != entry]
+        return self.table.read(now, new).withColumn("_sign", F.lit(1)).unionByName(
+            self.table.read(then, old).withColumn("_sign", F.lit(-1))).drop(PART)

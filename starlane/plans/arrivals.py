@@ -270,9 +270,9 @@ def approx_stay_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[2].cast("int").alias("p99"))
 
 
-def overstay_report(clean: DataFrame, as_of: _dt.date = OVERSTAY_AS_OF) -> DataFrame:
+def overstay_report(arrivals: DataFrame, as_of: _dt.date = OVERSTAY_AS_OF) -> DataFrame:
     """Per visa class, admitted travellers who left late or are past due without departure."""
-    dated = clean.select("visatype", admitted_until("dtaddto").alias("until_date"),
+    dated = arrivals.select("visatype", admitted_until("dtaddto").alias("until_date"),
                          sas_day_to_date("depdate").alias("departure_date")) \
         .where(F.col("until_date").isNotNull())
     g = dated.groupBy("visatype").agg(
@@ -582,9 +582,9 @@ SELECT visatype, count(*) AS n, avg(nights) AS mean_nights,
 FROM c GROUP BY visatype
 """
 
-OVERSTAY_REPORT_SQL = f"""{_CLEAN},
-d AS (SELECT visatype, {_MDY.format('dtaddto')} AS until_date,
-             {_SAS_DAY.format('depdate')} AS departure_date FROM clean),
+OVERSTAY_REPORT_SQL = f"""
+WITH d AS (SELECT visatype, {_MDY.format('dtaddto')} AS until_date,
+             {_SAS_DAY.format('depdate')} AS departure_date FROM arrivals),
 g AS (SELECT visatype, count(*) AS admitted,
              count(*) FILTER (WHERE departure_date > until_date) AS left_late,
              count(*) FILTER (WHERE departure_date IS NULL AND until_date < DATE '2017-06-30')

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.functions.dates import file_date
-from starlane.operators.merge import CurrentTable, nulls_lowest, pick_latest
+from starlane.operators.merge import ROWS_PER_BUCKET, CurrentTable, nulls_lowest, pick_latest
 from starlane.schemas import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA
 
 KEY = "cicid"
@@ -31,9 +31,10 @@ def current_versions(arrivals: DataFrame) -> DataFrame:
     return pick_latest(arrivals.where(F.col(KEY).isNotNull()), KEY, version_order())
 
 
-def current_arrivals_table(spark: SparkSession, path: str, buckets: int = 64) -> CurrentTable:
+def current_arrivals_table(spark: SparkSession, path: str,
+                           rows_per_bucket: int = ROWS_PER_BUCKET) -> CurrentTable:
     """The stored current-version table of arrival records at ``path``."""
-    return CurrentTable(spark, path, ARRIVAL_SCHEMA, KEY, version_order(), buckets)
+    return CurrentTable(spark, path, ARRIVAL_SCHEMA, KEY, version_order(), rows_per_bucket)
 
 
 def merge_arrival_corrections(table: CurrentTable, batch: DataFrame) -> DataFrame:

@@ -29,11 +29,15 @@ PLACE = "_place"
 
 
 def read_placed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw input table with the place of every row, which no cluster setting changes."""
+    """Read one raw input table with the place of every row within the table.
+
+    Neither cluster settings nor the folder that holds the table change it.
+    """
     columns = RAW_TABLES[name]
     df = spark.read.schema(struct(columns)).parquet(table_path(data_dir, name))
     return df.select(*[name for name, _ in columns],
-                     F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE))
+                     F.struct(F.substring_index("_metadata.file_path", f"/{name}.parquet", -1).alias("file"),
+                              "_metadata.row_index").alias(PLACE))
 
 
 class RawTables:

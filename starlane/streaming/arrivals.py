@@ -178,8 +178,7 @@ def quality_monitor_stream(spark: SparkSession, landing: str, ports: DataFrame,
         F.count(F.when(F.col("i94addr").isNull(), 1)).alias("missing_addr"),
         F.count(F.when(F.col("_known").isNull(), 1)).alias("unknown_port"),
         F.count(F.when(F.col("depdate").isNull(), 1)).alias("missing_departure"))
-    table = CurrentTable(spark, f"{root}/quality", QUALITY_SCHEMA, "dtadfile",
-                         F.col("_epoch"), buckets=16)
+    table = CurrentTable(spark, f"{root}/quality", QUALITY_SCHEMA, "dtadfile", F.col("_epoch"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.withColumn("_epoch", F.lit(batch_id).cast("long")))
@@ -192,10 +191,9 @@ def quality_monitor_stream(spark: SparkSession, landing: str, ports: DataFrame,
 
 
 def current_arrivals_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                            file_format: str = "parquet", files_per_batch: int = 16,
-                            buckets: int = 64) -> DataFrame:
+                            file_format: str = "parquet", files_per_batch: int = 16) -> DataFrame:
     """Streaming upsert keeping the current version of each arrival record."""
-    table = corrections.current_arrivals_table(spark, f"{root}/current", buckets)
+    table = corrections.current_arrivals_table(spark, f"{root}/current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.where(F.col(corrections.KEY).isNotNull()))

@@ -146,7 +146,7 @@ def test_components_chain_and_hot_key(spark):
 def test_merge_in_batches_equals_merge_at_once(spark, small_dir, tmp_path):
     raw = spark.read.parquet(os.path.join(small_dir, "arrivals.parquet"))
     whole = corrections.current_versions(raw)
-    table = corrections.current_arrivals_table(spark, str(tmp_path / "current"), buckets=8)
+    table = corrections.current_arrivals_table(spark, str(tmp_path / "current"), rows_per_bucket=400)
     for month in (12, 3, 7, 1, 2, 4, 5, 6, 8, 9, 10, 11):
         corrections.merge_arrival_corrections(table, raw.where(raw.i94mon == float(month)))
     once = normalized([tuple(r) for r in whole.collect()])
