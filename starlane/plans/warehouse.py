@@ -7,13 +7,19 @@ touched, so a failed validation leaves the previous contents in place. The
 fact is stored partitioned by file year and month; reloading a batch
 replaces exactly the months it contains (dynamic partition overwrite) and
 leaves every other month untouched.
+
+A warehouse outlives the session that made it: ``open_warehouse`` finds all
+tables again from their location alone, and ``load_delivery`` adds one
+delivery of source files to whatever the warehouse holds.
 """
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +28,9 @@ from starlane.operators.quality import non_null_counts, reasons, table_rules
 from starlane.operators.quality import reconcile as reconcile_columns
 from starlane.operators.split import write_split
 from starlane.plans import tables
-from starlane.schemas import (AIRPORT, COUNTRY, IMMIGRATION, POPULATION, STAGING, TIME,
+from starlane.schemas import (AIRPORT, ARRIVAL_COLUMNS, COUNTRY, IMMIGRATION, POPULATION, STAGING, TIME,
                               VISA, WAREHOUSE_TABLES, TableSpec, ddl)
+from starlane.sources import csv
 
 def validated(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows with the sorted list of the table's rules they break."""
@@ -50,8 +57,24 @@ class Warehouse:
     def name(self, spec: TableSpec) -> str:
         return f"`{self.database}`.`{spec.name}`"
 
+    def _files(self, path: str) -> DataFrame | None:
+        """What a folder of the warehouse holds, if anything."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/{path}")
+        except AnalysisException:
+            return None
+
+    def _staging_slot(self) -> tuple[int, str]:
+        """How often staging was switched, and the folder that holds it since."""
+        switches = self._files("_staging_switches")
+        latest = switches.orderBy(F.desc("number")).first() if switches else None
+        return (latest["number"], latest["folder"]) if latest else (0, STAGING.name)
+
     def create_tables(self) -> None:
-        """Create the database and the seven tables if they are absent."""
+        """Create the database and the seven tables if they are absent.
+
+        Tables whose files an earlier session left at the location are found again.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{self.root}/_database'")
         for spec in WAREHOUSE_TABLES:
@@ -60,9 +83,12 @@ class Warehouse:
             parts = (f" PARTITIONED BY ({', '.join(spec.partitioned_by)})"
                      f" OPTIONS ('partitionOverwriteMode' = 'dynamic')"
                      if spec.partitioned_by else "")
+            folder = self._staging_slot()[1] if spec is STAGING else spec.name
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec)} "
                            f"({ddl(spec.stored_columns)}) USING parquet{parts} "
-                           f"LOCATION '{self.root}/{spec.name}'")
+                           f"LOCATION '{self.root}/{folder}'")
+            if spec.partitioned_by and self._files(spec.name) is not None:
+                self.spark.catalog.recoverPartitions(self.name(spec))
 
     def drop_tables(self) -> None:
         """Drop the seven tables if they are present (their files stay)."""
@@ -94,17 +120,28 @@ class Warehouse:
     def quarantine(self, label: str) -> str:
         return f"{self.root}/_quarantine/{label}"
 
-    def validate_and_split(self, df: DataFrame, spec: TableSpec) -> LoadResult:
+    def validate_and_split(self, df: DataFrame, spec: TableSpec, folder: str | None = None) -> LoadResult:
         """Validate every row once; the quarantine folder then holds exactly the refused ones."""
-        accepted, refused = write_split(validated(df, spec), f"{self.root}/_validated/{spec.name}")
+        accepted, refused = write_split(validated(df, spec), f"{self.root}/{folder or f'_validated/{spec.name}'}")
         refused.write.mode("overwrite").parquet(self.quarantine(spec.name))
         return LoadResult(accepted, self.spark.read.schema(refused.schema).parquet(self.quarantine(spec.name)))
 
     # Loads -------------------------------------------------------------------
     def stage(self, clean: DataFrame) -> LoadResult:
-        """Validate cleaned arrivals, then replace the staging table with the accepted rows."""
-        result = self.validate_and_split(clean, STAGING)
-        self.replace(STAGING, result.accepted)
+        """Validate cleaned arrivals, then replace the staging table with the accepted rows.
+
+        Accepted rows are written once, into the one of two folders that the
+        table does not use. Then the table is switched to it, so a stop at any
+        time leaves the previous rows or the new ones.
+        """
+        number = self._staging_slot()[0] + 1
+        folder = f"_validated/{STAGING.name}_{number % 2}"
+        result = self.validate_and_split(clean, STAGING, folder)
+        accepted = f"{folder}/accepted=true"
+        self.spark.createDataFrame([(number, accepted)], "number int, folder string").coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/_staging_switches")
+        self.spark.sql(f"ALTER TABLE {self.name(STAGING)} SET LOCATION '{self.root}/{accepted}'")
+        self.spark.catalog.refreshTable(self.name(STAGING))
         return result
 
     def _next_id(self, spec: TableSpec) -> int:
@@ -257,6 +294,49 @@ def build(warehouse: Warehouse, arrivals: DataFrame, airport_codes: DataFrame,
     return spark.createDataFrame(report.collect(), report.schema)
 
 
+def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
+    """The warehouse at ``location``, with all that earlier sessions loaded; created if there is none."""
+    location = location.rstrip("/")
+    found = Warehouse(spark, location, f"starlane_{hashlib.sha256(location.encode()).hexdigest()[:16]}")
+    found.create_tables()
+    return found
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Paths of one delivery of source files; arrivals come as ``csv`` or ``parquet`` files."""
+
+    arrivals: str
+    airports: str
+    demographics: str
+    countries: str
+    visas: str
+    arrivals_format: str = "csv"
+
+
+def read_delivered_arrivals(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """A delivery's arrival files with the types of the raw record layout."""
+    if delivery.arrivals_format == "csv":
+        return csv.read_arrivals_csv(spark, delivery.arrivals)
+    files = spark.read.parquet(delivery.arrivals)
+    return files.select(*[F.col(name).cast(kind).alias(name) for name, kind in ARRIVAL_COLUMNS])
+
+
+def load_delivery(spark: SparkSession, location: str, delivery: Delivery) -> DataFrame:
+    """Create or extend the warehouse at ``location`` with one delivery; one report row per table.
+
+    Staging then holds the delivery's arrivals, the fact's delivered months
+    are replaced and all others stay as they are, the calendar covers the whole
+    fact, and the other dimensions are replaced. Loading a delivery again
+    leaves the same rows but for generated ids.
+    """
+    warehouse = open_warehouse(spark, location)
+    return build(warehouse, read_delivered_arrivals(spark, delivery), csv.read_airports_csv(spark, delivery.airports),
+                 csv.read_demographics_csv(spark, delivery.demographics),
+                 csv.read_code_list_csv(spark, delivery.countries), csv.read_code_list_csv(spark, delivery.visas),
+                 published_clean=f"{warehouse.root}/_published/arrivals")
+
+
 def reconcile(warehouse: Warehouse, arrivals: DataFrame, airport_codes: DataFrame,
               city_demographics: DataFrame) -> DataFrame:
     """Load the validated tables; per table the source and cleaned rows, and how many it holds or refused.

@@ -68,8 +68,12 @@ TEMPERATURE_COLUMNS = [
 CODE_LIST_COLUMNS = [("code", "string"), ("label", "string")]
 LABEL_TEXT_COLUMNS = [("file_name", "string"), ("text", "string")]
 
+# Earlier years' files hold the same columns, with these two as integers.
+EARLIER_ARRIVAL_COLUMNS = [(name, "bigint" if name in ("cicid", "admnum") else kind) for name, kind in ARRIVAL_COLUMNS]
+
 RAW_TABLES = {
     "arrivals": ARRIVAL_COLUMNS,
+    "earlier_arrivals": EARLIER_ARRIVAL_COLUMNS,
     "airport_codes": AIRPORT_COLUMNS,
     "city_demographics": DEMOGRAPHIC_COLUMNS,
     "city_temperatures": TEMPERATURE_COLUMNS,
