@@ -16,7 +16,7 @@ from starlane.operators.quality import enforce
 from starlane.operators.split import write_split
 from starlane.plans import arrivals as reports
 from starlane.plans import (climate, corrections, models, profiling, quality, star, tables,
-                            warehouse)
+                            visitors, warehouse)
 from starlane.sources import files, labels
 from starlane.session import run_folder
 from starlane.sources.tables import RawTables, read_placed, table_path
@@ -329,6 +329,12 @@ def temperature_monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame
     return climate.temperature_monthly_normals(RawTables(spark, data_dir).city_temperatures)
 
 
+def airport_nearest_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The climate of the nearest place with temperature records for every airfield."""
+    raw = RawTables(spark, data_dir)
+    return climate.airport_nearest_climate(raw.airport_codes, raw.city_temperatures)
+
+
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measured monthly temperature minus its place's normal for the month."""
     return climate.temperature_anomalies(RawTables(spark, data_dir).city_temperatures)
@@ -500,3 +506,20 @@ def port_airline_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_mix_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age-group mix of arrivals per port of entry."""
     return reports.age_mix_by_port(_clean(spark, data_dir))
+
+
+# Visitors over two years ---------------------------------------------------
+
+def _both_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return visitors.all_arrivals(raw.arrivals, raw.earlier_arrivals)
+
+
+def visitors_present_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors staying in each destination state on every night of 2016."""
+    return visitors.visitors_present_daily(_both_years(spark, data_dir), RawTables(spark, data_dir).state_codes)
+
+
+def repeat_visitor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat travellers and their visits per country of residence."""
+    return visitors.repeat_visitor_profile(_both_years(spark, data_dir))

@@ -8,9 +8,10 @@ are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlane.operators.nearest import nearest
 from starlane.plans import tables
 
 PLACE = ["City", "Country", "Latitude", "Longitude"]
@@ -23,6 +24,35 @@ def temperature_monthly_normals(temps: DataFrame) -> DataFrame:
         F.count("AverageTemperature").alias("years"))
 
 
+def _airfield_degrees(part: int) -> Column:
+    """One half of an airfield's ``longitude, latitude`` text; null unless both are numbers."""
+    number = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return F.when(F.col("coordinates").rlike(rf"^\s*{number}\s*,\s*{number}\s*$"),
+                  F.trim(F.split("coordinates", ",")[part]).try_cast("double"))
+
+
+def _place_degrees(column: str, positive: str, negative: str) -> Column:
+    """Degrees of a text such as ``40.99N``."""
+    number = F.regexp_extract(column, rf"^\s*([0-9]+\.?[0-9]*)\s*[{positive}{negative}]\s*$", 1).try_cast("double")
+    return F.when(F.col(column).rlike(rf"{negative}\s*$"), -number).otherwise(number)
+
+
+def airport_nearest_climate(airports: DataFrame, temps: DataFrame) -> DataFrame:
+    """Every airfield with the nearest place of the temperature input and its mean temperature.
+
+    Places equally near are taken in byte order of their columns. Airfields
+    whose coordinates can't be read get nulls.
+    """
+    on_earth = F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    means = temps.groupBy(*PLACE).agg(F.avg("AverageTemperature").alias("mean_temperature"))
+    places = means.select(*PLACE, _place_degrees("Latitude", "N", "S").alias("lat"),
+                          _place_degrees("Longitude", "E", "W").alias("lon")).where(on_earth)
+    points = airports.select("ident", _airfield_degrees(1).alias("lat"), _airfield_degrees(0).alias("lon")).where(on_earth)
+    found = nearest(points, places, "ident", PLACE).join(means, PLACE)
+    return airports.select("ident").join(found, "ident", "left").select(
+        "ident", *PLACE, "distance_km", "mean_temperature")
+
+
 def temperature_anomalies(temps: DataFrame) -> DataFrame:
     """Each measured monthly temperature minus its place's normal for that calendar month.
 
@@ -134,3 +164,20 @@ WITH g AS (SELECT state_code, race, CAST(sum(count) AS BIGINT) AS people
 SELECT state_code, race, people, people / sum(people) OVER (PARTITION BY state_code) AS share
 FROM g
 """
+
+# DuckDB statement that compares every airfield with every place.
+AIRPORT_NEAREST_CLIMATE_SQL = """
+WITH a AS (SELECT ident, try_cast(trim(split_part(coordinates, ',', 1)) AS DOUBLE) AS lon,
+                  try_cast(trim(split_part(coordinates, ',', 2)) AS DOUBLE) AS lat FROM airport_codes),
+p AS (SELECT City, Country, Latitude, Longitude, avg(AverageTemperature) AS mean_temperature,
+             CAST(regexp_extract(Latitude, '^[0-9.]+') AS DOUBLE) * if(Latitude LIKE '%S', -1, 1) AS plat,
+             CAST(regexp_extract(Longitude, '^[0-9.]+') AS DOUBLE) * if(Longitude LIKE '%W', -1, 1) AS plon
+      FROM city_temperatures GROUP BY ALL),
+d AS (SELECT *, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(plat - lat) / 2), 2)
+             + cos(radians(lat)) * cos(radians(plat)) * pow(sin(radians(plon - lon) / 2), 2)))) AS distance_km
+      FROM a CROSS JOIN p WHERE abs(lon) <= 180 AND abs(lat) <= 90),
+b AS (SELECT *, row_number() OVER (PARTITION BY ident ORDER BY round(distance_km, 6), City, Country, Latitude, Longitude)
+             AS n FROM d)
+SELECT ident, City, Country, Latitude, Longitude, distance_km, mean_temperature
+FROM a LEFT JOIN (SELECT * FROM b WHERE n = 1) USING (ident)
+"""

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["arrivals", "airport_codes", "city_demographics", "city_temperatures",
+TABLES = ["arrivals", "earlier_arrivals", "airport_codes", "city_demographics", "city_temperatures",
           "country_codes", "port_codes", "state_codes", "visa_codes", "label_texts"]
 
 
