@@ -28,6 +28,7 @@ LEAST_WORDS = 25
 HASHES = 48
 RECALL = 0.995
 SLICE = 1 << 19
+BLOCK = 1 << 12
 
 
 def tune_bands(percent: int, hashes: int = HASHES, recall: float = RECALL) -> tuple[int, int]:
@@ -39,6 +40,12 @@ def tune_bands(percent: int, hashes: int = HASHES, recall: float = RECALL) -> tu
     return hashes, 1
 
 
+def _lowest(codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest of all shingle hashes under each factor, block by block however long the line is."""
+    return np.min([np.min(codes[first:first + BLOCK] * factors[:, None], axis=1)
+                   for first in range(0, len(codes), BLOCK)], axis=0)
+
+
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All lines of the texts, the text each belongs to and its number there."""
     data, offsets = text_bytes(texts)
@@ -86,7 +93,7 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, least_words: in
             for first, end in slices(column, SLICE):
                 out = []
                 for doc, number, begin, words, codes, digest in _paragraphs(column[first:end], least_words, SHINGLE_WORDS):
-                    lowest = mix(np.min(codes * factors[:, None], axis=1)).reshape(bands, width)
+                    lowest = mix(_lowest(codes, factors)).reshape(bands, width)
                     tokens = windows(lowest.ravel(), width)[::width] + np.arange(bands, dtype=np.uint64)
                     out.append((keys[first + doc], number, begin, words, len(codes), digest, tokens.view(np.int64)))
                 kinds = [pa.int64()] * 5 + [pa.binary(), pa.list_(pa.int64())]

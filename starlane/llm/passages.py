@@ -25,6 +25,7 @@ LEAST_WORDS = 25
 SEED_WORDS = 16
 CHANGED_WORDS = 5
 SLICE = 1 << 19
+PIECES_AT_ONCE = 200
 SPAN = "key bigint, first_word bigint, n_words bigint, kept_key bigint, kept_first_word bigint"
 
 
@@ -112,14 +113,15 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, changed:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = as_strings(batch.column("text"))
-            for i, (name, low, high) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("key", "low", "high")))):
-                words = words_of(column[i:i + 1], WORD_BYTES).hashes
-                for first in range(0, len(low), 1000):
-                    own = list(zip(low[first:first + 1000], high[first:first + 1000]))
+            # One text at a time, and its stretches as numbers: neither is copied whole into Python objects.
+            for i in range(len(batch)):
+                words = words_of(as_strings(batch.column("text").slice(i, 1)), WORD_BYTES).hashes
+                low, high = (batch.column(c)[i].values.to_numpy() for c in ("low", "high"))
+                for first in range(0, len(low), PIECES_AT_ONCE):
+                    own = [c[first:first + PIECES_AT_ONCE] for c in (low, high)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([name] * len(own), pa.int64()), *(pa.array(c, pa.int64()) for c in zip(*own)),
-                         pa.array([words[max(a, 0):b].tobytes() for a, b in own], pa.binary())],
+                        [pa.array(np.full(len(own[0]), batch.column("key")[i].as_py())), *map(pa.array, own),
+                         pa.array([words[max(a, 0):b].tobytes() for a, b in zip(*own)], pa.binary())],
                         names=["key", "low", "high", "words"])
 
     pieces = stored(rows.join(places, "key").mapInArrow(cut, "key bigint, low bigint, high bigint, words binary"),
@@ -133,8 +135,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, changed:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for name, other, shift, low, x, y in zip(*(batch.column(c).to_pylist() for c in batch.schema.names)):
-                x, y = np.frombuffer(x, dtype="<u8"), np.frombuffer(y, dtype="<u8")
+            numbers = zip(*(batch.column(c).to_pylist() for c in ("key", "kept_key", "shift", "low")))
+            for (name, other, shift, low), x, y in zip(numbers, batch.column("words"), batch.column("kept_words")):
+                x, y = (np.frombuffer(v.as_buffer(), dtype="<u8") for v in (x, y))
                 x_first, y_first = max(low, 0), max(low - shift, 0) + shift
                 first = max(x_first, y_first)
                 x, y = x[first - x_first:], y[first - y_first:]
