@@ -455,8 +455,10 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models -------------------------------------------------------------------
 
 def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted nights for held-out arrivals from a group-median model."""
-    return models.stay_length_model(_clean(spark, data_dir))
+    """Predicted nights for held-out arrivals of both years from group-median models."""
+    raw = RawTables(spark, data_dir)
+    return models.stay_length_model({"arrivals": tables.clean_immigration(raw.arrivals),
+                                     "earlier_arrivals": tables.clean_immigration(raw.earlier_arrivals)})
 
 
 def departure_missing_model(spark: SparkSession, data_dir: str) -> DataFrame:

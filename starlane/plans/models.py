@@ -21,6 +21,7 @@ the ML estimators train on the cluster.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -147,8 +148,18 @@ def _refinement_errors(fit: DataFrame, valid: DataFrame, chain: list[list[str]],
     return {r["cand"]: r["mae"] for r in errors.collect()}
 
 
-def stay_length_model(clean: DataFrame, min_rows: int = 100) -> DataFrame:
-    """Predicted nights for every held-out arrival (cicid divisible by 5)."""
+def stay_length_model(sources: dict[str, DataFrame], min_rows: int = 100) -> DataFrame:
+    """Predicted nights for every held-out arrival (cicid divisible by 5) of each source.
+
+    ``sources`` maps names to cleaned arrivals. Each has a model of its own,
+    since lengths of stay follow other attributes from year to year.
+    """
+    parts = [predict_stays(clean, min_rows).select(F.lit(name).alias("source"), "*") for name, clean in sources.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def predict_stays(clean: DataFrame, min_rows: int = 100) -> DataFrame:
+    """Predicted nights for the held-out arrivals of one source."""
     stays = _features(_nights(clean))
     train, test = split_test(stays)
     chain = choose_stay_groups(train, min_rows)
@@ -161,7 +172,7 @@ def stay_baseline_mae(clean: DataFrame) -> tuple[float, float]:
     """(model MAE, per-visa-class median MAE) on the held-out rows, for evaluation."""
     stays = _features(_nights(clean))
     train, test = split_test(stays)
-    model = stay_length_model(clean).withColumnRenamed("actual_nights", "nights")
+    model = predict_stays(clean).withColumnRenamed("actual_nights", "nights")
     base = _predict(test, train, [["visatype"]], 1)
     return _mae(model), _mae(base)
 
