@@ -87,4 +87,5 @@ def airport_code_components(airports: DataFrame) -> DataFrame:
         edges = part if edges is None else edges.unionByName(part)
     comps = connected_components(idents, edges, node="ident", key="key")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comps.join(sizes, "component").select("ident", "component", "size")
+    return comps.join(sizes.select(_rekeyed("component").alias("component"), "size"), "component") \
+        .select("ident", "component", "size")

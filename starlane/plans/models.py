@@ -39,6 +39,8 @@ from starlane.plans.climate import PLACE, temperature_monthly_normals
 FEATURES = ["i94visa", "visatype", "i94res", "i94cit", "i94port", "i94mode", "age_band",
             "gender", "month"]
 TEST_MODULUS = 5
+# Training rows a group needs before its own median counts.
+MIN_GROUP_ROWS = 30
 
 
 def _features(clean: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def _mae(pred: DataFrame) -> float:
     return pred.agg(F.avg(F.abs(F.col("predicted_nights") - F.col("nights")))).first()[0] or 0.0
 
 
-def choose_stay_groups(train: DataFrame, min_rows: int = 100, depth: int = 3,
+def choose_stay_groups(train: DataFrame, min_rows: int = MIN_GROUP_ROWS, depth: int = 3,
                        min_gain: float = 0.01) -> list[list[str]]:
     """Greedy choice of grouping keys, refining the visa class, on a validation slice.
 
@@ -148,7 +150,7 @@ def _refinement_errors(fit: DataFrame, valid: DataFrame, chain: list[list[str]],
     return {r["cand"]: r["mae"] for r in errors.collect()}
 
 
-def stay_length_model(sources: dict[str, DataFrame], min_rows: int = 100) -> DataFrame:
+def stay_length_model(sources: dict[str, DataFrame], min_rows: int = MIN_GROUP_ROWS) -> DataFrame:
     """Predicted nights for every held-out arrival (cicid divisible by 5) of each source.
 
     ``sources`` maps names to cleaned arrivals. Each has a model of its own,
@@ -158,7 +160,7 @@ def stay_length_model(sources: dict[str, DataFrame], min_rows: int = 100) -> Dat
     return reduce(DataFrame.unionByName, parts)
 
 
-def predict_stays(clean: DataFrame, min_rows: int = 100) -> DataFrame:
+def predict_stays(clean: DataFrame, min_rows: int = MIN_GROUP_ROWS) -> DataFrame:
     """Predicted nights for the held-out arrivals of one source."""
     stays = _features(_nights(clean))
     train, test = split_test(stays)
@@ -234,7 +236,7 @@ def city_climate_clusters(temps: DataFrame, k: int | None = None, seed: int = 7,
     """Climate type of every place from its twelve monthly temperature normals.
 
     Months without a normal take the place's mean normal; places with no
-    measured temperature at all get no cluster. Without ``k`` the number of
+    measured temperature at all have a null cluster. Without ``k`` the number of
     types is the candidate with the best silhouette score. The feature table
     holds one row per place, so it is cached while the candidates are fitted.
     """
@@ -265,9 +267,10 @@ def city_climate_clusters(temps: DataFrame, k: int | None = None, seed: int = 7,
         model = fit(k)
     out = model.transform(vec)
     annual = sum(F.col(f"m{m}") for m in months) / 12.0
-    return out.select(*PLACE, F.col("cluster").cast("int"), annual.alias("annual_mean"),
+    typed = out.select(*PLACE, F.col("cluster").cast("int"), annual.alias("annual_mean"),
                       F.least(*[F.col(f"m{m}") for m in months]).alias("coldest_month_mean"),
                       F.greatest(*[F.col(f"m{m}") for m in months]).alias("warmest_month_mean"))
+    return wide.select(*PLACE).join(typed, PLACE, "left")
 
 
 # Forecast -------------------------------------------------------------------

@@ -172,7 +172,7 @@ def quality_monitor_stream(spark: SparkSession, landing: str, ports: DataFrame,
     """
     codes = ports.select(F.col("code").alias("i94port"), F.lit(True).alias("_known")).distinct()
     flagged = arrival_stream(spark, landing, file_format, files_per_batch) \
-        .join(F.broadcast(codes), "i94port", "left")
+        .join(codes, "i94port", "left")
     totals = flagged.groupBy("dtadfile").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("i94addr").isNull(), 1)).alias("missing_addr"),

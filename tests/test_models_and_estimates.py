@@ -27,7 +27,7 @@ def _median(values):
 
 
 def test_stay_model_not_worse_than_visa_median(spark, clean):
-    pred = models.stay_length_model(clean).collect()
+    pred = models.stay_length_model({"arrivals": clean}).collect()
     rows = models._features(models._nights(clean)).select("cicid", "visatype", "nights").collect()
     train = [r for r in rows if r["cicid"] % 5 != 0]
     by_type = {}
@@ -44,6 +44,11 @@ def test_stay_model_not_worse_than_visa_median(spark, clean):
     assert model <= base + 1e-9
 
 
+def test_stays_of_the_year_before_follow_more_than_the_visa_class(spark, mid_dir):
+    model, base = models.stay_baseline_mae(clean_immigration(RawTables(spark, mid_dir).earlier_arrivals))
+    assert model <= 0.9 * base
+
+
 def test_departure_model_ranks_better_than_visa_rate(spark, clean):
     scored = models.departure_missing_model(clean)
     n_test = clean.where(F.col("cicid") % 5 == 0).count()
@@ -153,7 +158,8 @@ def test_stay_model_learns_a_real_signal(spark):
     stays = models._features(models._nights(df))
     train, _ = models.split_test(stays)
     assert ["visatype", "i94mode"] in models.choose_stay_groups(train)
-    pred = models.stay_length_model(df).collect()
+    pred = models.stay_length_model({"made up": df}).collect()
+    assert {p["source"] for p in pred} == {"made up"}
     mae = sum(abs(p["predicted_nights"] - p["actual_nights"]) for p in pred) / len(pred)
     assert mae < 3
 

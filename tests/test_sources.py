@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from starlane.schemas import ARRIVAL_COLUMNS
 from starlane.sources import csv
 
 
@@ -58,3 +59,29 @@ def test_demographics_wrong_header_is_refused(spark, tmp_path):
     text = "Town;State\nA;B\n"
     with pytest.raises(Exception):
         csv.read_demographics_csv(spark, _write(tmp_path / "bad.csv", text)).collect()
+
+
+def test_arrivals_of_both_forms(spark, tmp_path):
+    # Made-up arrivals: one file numbers its lines, the other doesn't; quoted text holds a line break and quotes.
+    names = [name for name, _ in ARRIVAL_COLUMNS]
+    values = {"cicid": "7.0", "i94yr": "2016.0", "occup": '"cook,\nbaker ""B"""', "gender": '""', "airline": '"NA"',
+              "fltno": '" 00782 "', "insnum": ""}
+    line = ",".join(values.get(name, "") for name in names)
+    plain, numbered = tmp_path / "in" / "plain.csv", tmp_path / "in" / "numbered.csv"
+    plain.parent.mkdir()
+    _write(plain, ",".join(names) + "\n" + line + "\n")
+    _write(numbered, "," + ",".join(names) + "\n1," + line + "\n2," + line.replace("cook", "Köchin") + "\n")
+    rows = csv.read_arrivals_csv(spark, str(plain.parent)).collect()
+    assert sorted(r["occup"] for r in rows) == ['Köchin,\nbaker "B"'] + ['cook,\nbaker "B"'] * 2
+    for row in rows:
+        assert (row["cicid"], row["gender"], row["airline"], row["fltno"]) == (7.0, "", "NA", " 00782 ")
+        assert row["insnum"] is None and row["visatype"] is None and len(row) == 28
+
+
+def test_temperatures_keep_quotes_and_text_coordinates(spark, tmp_path):
+    # Made-up reading of a town with a quote character in its name.
+    text = ("dt,AverageTemperature,AverageTemperatureUncertainty,City,Country,Latitude,Longitude\n"
+            "1950-01-01,-3.5,,\"Tarn,Ödland,40.99N,74.56W\n")
+    row = csv.read_temperatures_csv(spark, _write(tmp_path / "t.csv", text, "utf-8")).first()
+    assert (str(row["dt"]), row["City"], row["Country"], row["Latitude"]) == ("1950-01-01", '"Tarn', "Ödland", "40.99N")
+    assert row["AverageTemperature"] == -3.5 and row["AverageTemperatureUncertainty"] is None
