@@ -71,7 +71,7 @@ class CurrentTable:
             # Too full: deal the whole table anew, with room to grow fourfold.
             while buckets * self.rows_per_bucket < 2 * size:
                 buckets *= 2
-            touched = before.parts | touched
+            touched = [*before.parts, *map(str, range(buckets))]
         merged = pick_latest(self.table.read(before, touched).drop(PART).unionByName(rows), self.key, self.order)
         self.table.replace(before, touched, merged.withColumn(PART, self._bucket(buckets)), tag=buckets)
 

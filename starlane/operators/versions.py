@@ -74,11 +74,11 @@ class VersionedTable:
         """Write ``rows`` (with ``_part``) in place of the given parts of ``before``; other parts keep their files."""
         load = uuid.uuid4().hex
         folder = f"{self.path}/data/{_LOAD}={load}"
-        # Rebalancing writes one file for each part, or more where adaptive execution splits a large one.
-        (rows.select(*self.schema.fieldNames(), PART).hint("rebalance", PART)
-         .write.partitionBy(PART).parquet(folder))
-        written = self.spark.read.schema(f"{PART} string").parquet(folder).groupBy(PART).count().collect()
         gone = set(parts)
+        # One file for each part. Many small parts are shared out among tasks, since each costs a file's time.
+        tasks = min(max(len(gone), 1), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        rows.select(*self.schema.fieldNames(), PART).repartition(tasks, PART).write.partitionBy(PART).parquet(folder)
+        written = self.spark.read.schema(f"{PART} string").parquet(folder).groupBy(PART).count().collect()
         kept = {part: entry for part, entry in before.parts.items() if part not in gone}
         after = Version(before.number + 1, tag, kept | {part: (load, count) for part, count in written})
         entries = [(after.number, tag, part, *entry) for part, entry in after.parts.items()]
