@@ -15,8 +15,8 @@ from starlane.operators import components
 from starlane.operators.quality import enforce
 from starlane.operators.split import write_split
 from starlane.plans import arrivals as reports
-from starlane.plans import (climate, corrections, models, profiling, quality, star, tables,
-                            visitors, warehouse)
+from starlane.plans import (climate, corrections, crosswalk, drift, models, profiling, publications, quality,
+                            star, tables, visitors, warehouse)
 from starlane.sources import files, labels
 from starlane.session import run_folder
 from starlane.sources.tables import RawTables, read_placed, table_path
@@ -525,3 +525,31 @@ def visitors_present_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_visitor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat travellers and their visits per country of residence."""
     return visitors.repeat_visitor_profile(_both_years(spark, data_dir))
+
+
+def reconstruct_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By when each traveller of both years must have left, from departures and next arrivals."""
+    return visitors.reconstruct_departures(_both_years(spark, data_dir))
+
+
+def annual_visitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors of 2016 beside 2015 by visa class, mode, age, state and port, for all and the top 20 countries."""
+    return publications.annual_visitor_report(_both_years(spark, data_dir), RawTables(spark, data_dir).state_codes)
+
+
+def public_arrivals_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish counts of arrivals so coarse that every group holds ten travellers; return them read back."""
+    return _publish(spark, publications.public_arrivals_extract(
+        _both_years(spark, data_dir), RawTables(spark, data_dir).state_codes), "public_arrivals_extract")
+
+
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This year's arrival files compared with last year's, one row per column."""
+    raw = RawTables(spark, data_dir)
+    return drift.delivery_drift(raw.earlier_arrivals, raw.arrivals)
+
+
+def port_airport_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airports that serve each port of entry, by code and by city."""
+    raw = RawTables(spark, data_dir)
+    return crosswalk.port_airport_crosswalk(tables.lookup_ports(raw.port_codes), raw.airport_codes)

@@ -27,14 +27,14 @@ def nulls_lowest(c: Column) -> Column:
     return F.struct(c.isNotNull().alias("present"), c.alias("value"))
 
 
-def pick_latest(df: DataFrame, key: str, order: Column) -> DataFrame:
-    """One row per non-null key: the row with the greatest ``order``.
+def pick_latest(df: DataFrame, key: str | list[str], order: Column) -> DataFrame:
+    """One row per key: the row with the greatest ``order``.
 
     ``max_by`` is a declarative aggregate, so a key with many versions is
     reduced map-side before the shuffle.
     """
     cols = df.columns
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_r"))
+    picked = df.groupBy(*([key] if isinstance(key, str) else key)).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_r"))
     return picked.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -58,6 +58,10 @@ class CurrentTable:
     def current(self) -> DataFrame:
         return self.table.read(self.version()).drop(PART)
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """The rows to keep out of stored and new ones; all rows of a key are among them."""
+        return pick_latest(rows, self.key, self.order)
+
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch`` (rows with this table's columns) into the table."""
         before = self.version()
@@ -72,7 +76,7 @@ class CurrentTable:
             while buckets * self.rows_per_bucket < 2 * size:
                 buckets *= 2
             touched = [*before.parts, *map(str, range(buckets))]
-        merged = pick_latest(self.table.read(before, touched).drop(PART).unionByName(rows), self.key, self.order)
+        merged = self.settle(self.table.read(before, touched).drop(PART).unionByName(rows))
         self.table.replace(before, touched, merged.withColumn(PART, self._bucket(buckets)), tag=buckets)
 
     def changes(self, since: int) -> DataFrame:

@@ -102,16 +102,20 @@ def refused_codes(codes: DataFrame) -> DataFrame:
     return codes.where(as_int_code("code").isNull())
 
 
+def us_airports(airport_codes: DataFrame) -> DataFrame:
+    """Open small, medium and large US airports that have an IATA code, with all columns."""
+    return airport_codes.where(
+        F.col("type").isin(*AIRPORT_TYPES)
+        & (F.col("iso_country") == "US")
+        & F.col("iata_code").isNotNull())
+
+
 def dim_airport(airport_codes: DataFrame) -> DataFrame:
-    """Open small, medium and large US airports that have an IATA code.
+    """Rows of the airport dimension.
 
     No de-duplication: an IATA code may occur on several airfields.
     """
-    kept = airport_codes.where(
-        F.col("type").isin(*AIRPORT_TYPES)
-        & (F.col("iso_country") == "US")
-        & F.col("iata_code").isNotNull())
-    return kept.select("iata_code", "name", "type", "elevation_ft", "iso_country",
+    return us_airports(airport_codes).select("iata_code", "name", "type", "elevation_ft", "iso_country",
                        "iso_region", "municipality", "gps_code", "local_code",
                        "coordinates")
 

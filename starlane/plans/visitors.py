@@ -78,12 +78,39 @@ def repeat_visitor_profile(records: DataFrame) -> DataFrame:
         "repeat_share", F.col("repeat_travellers") / F.col("travellers"))
 
 
+def reconstruct_departures(records: DataFrame) -> DataFrame:
+    """By when each traveller must have left: on the recorded day, else before the next arrival.
+
+    A departure before the arrival or after the traveller's next arrival
+    counts as a conflict. The next arrival is looked up among a traveller's
+    distinct arrival days, so the window never holds more rows than the
+    calendar has days, however often one admission number occurs.
+    """
+    stays = current_versions(records).select(
+        F.col("cicid").try_cast("bigint").alias("cicid"), F.col("admnum").try_cast("bigint").alias("admnum"),
+        sas_day_to_date("arrdate").alias("arrival_date"), sas_day_to_date("depdate").alias("departure_date"))
+    by_traveller = Window.partitionBy("admnum").orderBy("arrival_date")
+    following = (stays.where("admnum is not null and arrival_date is not null")
+                 .select("admnum", "arrival_date").distinct()
+                 .withColumn("next_arrival", F.lead("arrival_date").over(by_traveller)))
+    left, following_day = F.col("departure_date"), F.col("next_arrival")
+    plausible = (left >= F.col("arrival_date")) & (following_day.isNull() | (left <= following_day))
+    status = (F.when(plausible, "recorded").when(left.isNotNull(), "conflict")
+              .when(following_day.isNotNull(), "inferred").otherwise("open"))
+    return (stays.join(following, ["admnum", "arrival_date"], "left").withColumn("status", status)
+            .select("cicid", "admnum", "arrival_date", "departure_date", "next_arrival", "status",
+                    F.when(F.col("status") == "recorded", left).otherwise(following_day).alias("left_by")))
+
+
 _NAMES = ", ".join(name for name, _ in ARRIVAL_COLUMNS)
 _BOTH = f"(SELECT {_NAMES} FROM arrivals UNION ALL SELECT {_NAMES} FROM earlier_arrivals)"
 
+# DuckDB statement of the current version of every record of both years.
+CURRENT_OF_BOTH_SQL = MERGE_ARRIVAL_CORRECTIONS_SQL.replace("FROM arrivals)", f"FROM {_BOTH})")
+
 # DuckDB statement of the visitors present: every stay is joined to every day it covers.
 VISITORS_PRESENT_DAILY_SQL = f"""
-WITH r AS ({MERGE_ARRIVAL_CORRECTIONS_SQL.replace('FROM arrivals)', f'FROM {_BOTH})')}),
+WITH r AS ({CURRENT_OF_BOTH_SQL}),
 s AS (SELECT DISTINCT trim(code) AS code FROM state_codes UNION SELECT '99'),
 v AS (SELECT coalesce(s.code, '99') AS state_code, DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS came,
              DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) AS gone
@@ -106,3 +133,16 @@ SELECT i94res, count(*) AS travellers, count(*) FILTER (WHERE visits >= 2) AS re
        max(visits) AS most_visits, count(*) FILTER (WHERE visits >= 2) / count(*) AS repeat_share
 FROM c GROUP BY i94res
 """
+
+RECONSTRUCT_DEPARTURES_SQL = f"""
+WITH r AS (SELECT CAST(trunc(cicid) AS BIGINT) AS cicid, CAST(trunc(admnum) AS BIGINT) AS admnum,
+                  DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS arrival_date,
+                  DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) AS departure_date
+           FROM ({CURRENT_OF_BOTH_SQL})),
+n AS (SELECT r.*, (SELECT min(o.arrival_date) FROM r o
+                   WHERE o.admnum = r.admnum AND o.arrival_date > r.arrival_date) AS next_arrival FROM r),
+s AS (SELECT *, CASE WHEN departure_date BETWEEN arrival_date AND coalesce(next_arrival, departure_date) THEN 'recorded'
+                     WHEN departure_date IS NOT NULL THEN 'conflict'
+                     WHEN next_arrival IS NOT NULL THEN 'inferred' ELSE 'open' END AS status FROM n)
+SELECT *, CASE WHEN status = 'recorded' THEN departure_date ELSE next_arrival END AS left_by FROM s
+"""
