@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "starlane",
@@ -68,13 +71,39 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     Later steps then start from the files: nothing is computed twice, a lost
     executor costs no more than its running tasks, and the planner knows the
-    size of what it joins.
+    size of what it joins. The shuffle files behind the result are of no more
+    use then and are removed at once, so a job of many steps does not fill the
+    executors' disks.
     """
-    folder = run_folder(df.sparkSession, label)
-    df.write.parquet(folder)
+    return _written(df, run_folder(df.sparkSession, label))
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_KEY, "false")
+    conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(SHUFFLE_CLEANUP_KEY, before)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a table that is removed when the block ends.
+
+    Whatever is derived from it must be stored before that.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, label)
+    try:
+        yield _written(df, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a shared target and return it."""
     root = scratch_root(spark)
