@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from starlane.llm.linking import Sieve, compare_sets, rekeyed, similar_components
 from starlane.llm.ngram_join import WORD_BYTES
 from starlane.llm.text import LOWER, as_strings, mix, slices, text_bytes, windows, words_of
-from starlane.session import stored
+from starlane.session import stored, stored_meanwhile
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -101,11 +102,10 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, least_words: in
                     [pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 7, kinds)],
                     names=["key", "paragraph", "first_word", "n_words", "n", "item", "tokens"])
 
-    signed = stored(rows.mapInArrow(sign, "key bigint, paragraph bigint, first_word bigint, n_words bigint, n bigint, "
-                                          "item binary, tokens array<bigint>"), "paragraph-signatures")
-    classes = signed.groupBy("item").agg(F.first("n").alias("n"), F.first("tokens").alias("tokens"))
+    signatures = rows.mapInArrow(sign, "key bigint, paragraph bigint, first_word bigint, n_words bigint, n bigint, "
+                                       "item binary, tokens array<bigint>")
 
-    def alike(pairs: DataFrame) -> DataFrame:
+    def alike(signed: DataFrame, pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
         places = signed.join(wanted, "item", "left_semi").groupBy("item").agg(F.min(F.struct("key", "paragraph")).alias("at"))
         wanted = stored(places.select("item", "at.key", "at.paragraph"), "wanted-paragraphs")
@@ -131,11 +131,13 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, least_words: in
     def enough(a, b):
         return F.when(F.least(a, b) * 100 >= F.greatest(a, b) * percent, F.lit(1))
 
-    labels = similar_components(classes, alike, enough)
-    placed = stored(signed.select("key", "paragraph", "first_word", "n_words", "item")
-                    .join(labels.withColumnRenamed("node", "item"), "item", "left")
-                    .select("key", "paragraph", "first_word", "n_words", F.coalesce("component", "item").alias("component")),
-                    "paragraph-components")
+    with stored_meanwhile(signatures, "paragraph-signatures") as signed:
+        classes = signed.groupBy("item").agg(F.first("n").alias("n"), F.first("tokens").alias("tokens"))
+        labels = similar_components(classes, partial(alike, signed), enough)
+        placed = stored(signed.select("key", "paragraph", "first_word", "n_words", "item")
+                        .join(labels.withColumnRenamed("node", "item"), "item", "left")
+                        .select("key", "paragraph", "first_word", "n_words", F.coalesce("component", "item").alias("component")),
+                        "paragraph-components")
     kept = placed.groupBy("component").agg(F.min(F.struct("key", "paragraph", "first_word")).alias("kept"), F.count(F.lit(1)).alias("size"))
     return (placed.join(kept.where("size > 1").select(rekeyed("component").alias("component"), "kept"), "component")
             .where(F.struct("key", "paragraph", "first_word") != F.col("kept"))

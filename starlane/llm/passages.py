@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starlane.llm.linking import rekeyed
 from starlane.llm.ngram_join import WORD_BYTES
 from starlane.llm.text import as_strings, slices, windows, words_of
-from starlane.session import stored
+from starlane.session import stored, stored_meanwhile
 
 LEAST_WORDS = 25
 SEED_WORDS = 16
@@ -97,16 +97,16 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, changed:
                 yield pa.RecordBatch.from_arrays([pa.array(keys[first + doc]), pa.array(start), pa.array(codes.view(np.int64))],
                                                  names=["key", "start", "code"])
 
-    seeds = stored(rows.mapInArrow(find, "key bigint, start bigint, code bigint"), "passage-seeds")
-    firsts = (seeds.groupBy("code").agg(F.min(F.struct("key", "start")).alias("kept"), F.count(F.lit(1)).alias("times"))
-              .where("times > 1").select(rekeyed("code").alias("code"), "kept"))
     # Seeds at the same distance from their first places are looked at together. A run of ``least_words`` equal
     # words holds a seed, so the outermost seeds are followed by less than one run, a change and another run.
     reach = 2 * least_words + changed
-    links = stored(seeds.join(firsts, "code").where(F.struct("key", "start") != F.col("kept"))
-                   .groupBy("key", F.col("kept.key").alias("kept_key"), (F.col("start") - F.col("kept.start")).alias("shift"))
-                   .agg((F.min("start") - reach).alias("low"), (F.max("start") + size + reach).alias("high")),
-                   "passage-links")
+    with stored_meanwhile(rows.mapInArrow(find, "key bigint, start bigint, code bigint"), "passage-seeds") as seeds:
+        firsts = (seeds.groupBy("code").agg(F.min(F.struct("key", "start")).alias("kept"), F.count(F.lit(1)).alias("times"))
+                  .where("times > 1").select(rekeyed("code").alias("code"), "kept"))
+        links = stored(seeds.join(firsts, "code").where(F.struct("key", "start") != F.col("kept"))
+                       .groupBy("key", F.col("kept.key").alias("kept_key"), (F.col("start") - F.col("kept.start")).alias("shift"))
+                       .agg((F.min("start") - reach).alias("low"), (F.max("start") + size + reach).alias("high")),
+                       "passage-links")
     kept = [(F.col(c) - F.col("shift")).alias(c) for c in ("low", "high")]
     places = (links.select("key", "low", "high").unionByName(links.select(F.col("kept_key").alias("key"), *kept)).distinct()
               .groupBy("key").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high")))
@@ -124,14 +124,6 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, changed:
                          pa.array([words[max(a, 0):b].tobytes() for a, b in zip(*own)], pa.binary())],
                         names=["key", "low", "high", "words"])
 
-    pieces = stored(rows.join(places, "key").mapInArrow(cut, "key bigint, low bigint, high bigint, words binary"),
-                    "passage-words")
-    earlier = pieces.select(F.col("key").alias("kept_key"), F.col("low").alias("kept_low"), F.col("high").alias("kept_high"),
-                            F.col("words").alias("kept_words"))
-    both = (links.withColumn("kept_low", kept[0]).withColumn("kept_high", kept[1])
-            .join(earlier, ["kept_key", "kept_low", "kept_high"]).join(pieces, ["key", "low", "high"])
-            .select("key", "kept_key", "shift", "low", "words", "kept_words"))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -146,4 +138,12 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, changed:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*out)) or [()] * 5],
                                              names=["key", "first_word", "n_words", "kept_key", "kept_first_word"])
 
-    return join_spans(join_spans(both.mapInArrow(compare, SPAN), changed).where(F.col("n_words") >= least_words))
+    words = rows.join(places, "key").mapInArrow(cut, "key bigint, low bigint, high bigint, words binary")
+    with stored_meanwhile(words, "passage-words") as pieces:
+        earlier = pieces.select(F.col("key").alias("kept_key"), F.col("low").alias("kept_low"),
+                                F.col("high").alias("kept_high"), F.col("words").alias("kept_words"))
+        both = (links.withColumn("kept_low", kept[0]).withColumn("kept_high", kept[1])
+                .join(earlier, ["kept_key", "kept_low", "kept_high"]).join(pieces, ["key", "low", "high"])
+                .select("key", "kept_key", "shift", "low", "words", "kept_words"))
+        equal = stored(both.mapInArrow(compare, SPAN), "passage-spans")
+    return join_spans(join_spans(equal, changed).where(F.col("n_words") >= least_words))
