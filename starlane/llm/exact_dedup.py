@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlane.llm.exchange import Keys, answered_blocks, ask_owners, blocks, owners_for
+from starlane.llm.keys import with_row_keys
 from starlane.llm.text import LOWER
 from starlane.session import run_folder
 
@@ -81,6 +82,10 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay: of equal texts the row with the largest key, with all its columns."""
-    dropped = exact_duplicates(docs, key, text).where("key < keep").select(F.col("key").alias(key))
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    """The documents that stay: of equal texts one row with the largest key, with all its columns.
+
+    Keys may repeat or be null; nulls count as smallest.
+    """
+    rows, row = with_row_keys(docs, key, text)
+    dropped = exact_duplicates(rows, row, text).where("key < keep").select(F.col("key").alias(row))
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlane.llm.keys import with_row_keys
 from starlane.llm.linking import Sieve, compare_sets, rekeyed, similar_components
 from starlane.llm.text import as_strings, byte_class, slices, windows, words_of
 from starlane.session import stored
@@ -180,6 +181,10 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
 def drop_similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, key: str = "doc_id",
                            text: str = "text") -> DataFrame:
-    """One document of every component, the one with the smallest key, with all its columns."""
-    dropped = similar_documents(docs, size, percent, key, text).where("key > component").select(F.col("key").alias(key))
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    """One document of every component, the one with the smallest key, with all its columns.
+
+    Keys may repeat or be null; nulls count as smallest.
+    """
+    rows, row = with_row_keys(docs, key, text)
+    dropped = similar_documents(rows, size, percent, row, text).where("key > component").select(F.col("key").alias(row))
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
