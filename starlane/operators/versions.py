@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starlane.session import lean_writes
+
 PART = "_part"
 _LOAD = "_load"
 _MANIFEST = "version bigint, tag bigint, part string, load string, rows bigint"
@@ -70,14 +72,22 @@ class VersionedTable:
             return self.spark.createDataFrame([], stored).drop(_LOAD)
         return self.spark.read.schema(stored).option("basePath", f"{self.path}/data").parquet(*folders).drop(_LOAD)
 
-    def replace(self, before: Version, parts: Iterable[str], rows: DataFrame, tag: int = 0) -> Version:
-        """Write ``rows`` (with ``_part``) in place of the given parts of ``before``; other parts keep their files."""
+    def replace(self, before: Version, parts: Iterable[str], rows: DataFrame, tag: int = 0,
+                gathered: bool = False) -> Version:
+        """Write ``rows`` (with ``_part``) in place of the given parts of ``before``; other parts keep their files.
+
+        ``gathered`` says that all rows of a part lie in one task already.
+        """
         load = uuid.uuid4().hex
         folder = f"{self.path}/data/{_LOAD}={load}"
         gone = set(parts)
-        # One file for each part. Many small parts are shared out among tasks, since each costs a file's time.
-        tasks = min(max(len(gone), 1), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        rows.select(*self.schema.fieldNames(), PART).repartition(tasks, PART).write.partitionBy(PART).parquet(folder)
+        rows = rows.select(*self.schema.fieldNames(), PART)
+        if not gathered:
+            # One file for each part. Many small parts are shared out among tasks, since each costs a file's time.
+            tasks = min(max(len(gone), 1), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            rows = rows.repartition(tasks, PART)
+        with lean_writes(self.spark):
+            rows.write.partitionBy(PART).parquet(folder)
         written = self.spark.read.schema(f"{PART} string").parquet(folder).groupBy(PART).count().collect()
         kept = {part: entry for part, entry in before.parts.items() if part not in gone}
         after = Version(before.number + 1, tag, kept | {part: (load, count) for part, count in written})

@@ -13,22 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.functions.dates import file_date
-from starlane.operators.merge import ROWS_PER_BUCKET, CurrentTable, nulls_lowest, pick_latest
+from starlane.operators.merge import ROWS_PER_BUCKET, CurrentTable, latest_versions, nulls_lowest
 from starlane.schemas import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA
 
 KEY = "cicid"
 
 
 def version_order() -> Column:
-    """Sort key of arrival record versions: the greatest is the current one."""
-    return F.struct(nulls_lowest(file_date("dtadfile")).alias("filed"),
-                    F.col("depdate").isNotNull().alias("departed"),
-                    *[nulls_lowest(F.col(c)).alias(c) for c, _ in ARRIVAL_COLUMNS])
+    """Sort key of arrival record versions: the greatest is the current one, among equals the greatest row."""
+    return F.struct(nulls_lowest(file_date("dtadfile")).alias("filed"), F.col("depdate").isNotNull().alias("departed"))
 
 
 def current_versions(arrivals: DataFrame) -> DataFrame:
     """One current row per record number (all at once, without a stored table)."""
-    return pick_latest(arrivals.where(F.col(KEY).isNotNull()), KEY, version_order())
+    return latest_versions(arrivals.where(F.col(KEY).isNotNull()), KEY, version_order())
 
 
 def current_arrivals_table(spark: SparkSession, path: str,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlane.functions.dates import file_date
-from starlane.operators.merge import ROWS_PER_BUCKET, CurrentTable, pick_latest
+from starlane.operators.merge import ROWS_PER_BUCKET, CurrentTable
 from starlane.plans.corrections import KEY, version_order
 from starlane.schemas import ARRIVAL_COLUMNS, struct
 
@@ -26,14 +26,17 @@ class RecordHistory(CurrentTable):
     def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         super().__init__(spark, path, HISTORY_SCHEMA, KEY, version_order(), rows_per_bucket)
 
-    def settle(self, rows: DataFrame) -> DataFrame:
+    @property
+    def unit(self) -> list[str]:
+        return [KEY, "valid_from"]
+
+    def settle(self, rows: DataFrame, bucket: str) -> DataFrame:
         """One version per record and file date, each valid until the next one.
 
         The window over a record holds at most one row per calendar day.
         """
-        versions = pick_latest(rows, [KEY, "valid_from"], self.order)
-        following = Window.partitionBy(KEY).orderBy(F.col("valid_from").asc_nulls_first())
-        return versions.withColumn("valid_to", F.lead("valid_from").over(following))
+        following = Window.partitionBy(bucket, KEY).orderBy(F.col("valid_from").asc_nulls_first())
+        return super().settle(rows, bucket).withColumn("valid_to", F.lead("valid_from").over(following))
 
     def file(self, batch: DataFrame) -> None:
         """Add a batch of raw arrival rows; rows without a record number are left out."""

@@ -6,8 +6,12 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from starlane import jobs
-from starlane.plans import tables
+from starlane.functions.dates import file_date
+from starlane.plans import corrections, tables
+from starlane.plans.history import RecordHistory
 from starlane.sources.tables import RawTables
 
 
@@ -51,3 +55,13 @@ def test_reports_combine_on_the_map_side(spark, small_dir):
                  "duplicate_record_report", "stay_length_stats"):
         plan = _plan(getattr(jobs, name)(spark, small_dir))
         assert "partial_" in plan, name
+
+
+def test_history_and_current_records_shuffle_every_row_once(spark, small_dir, tmp_path):
+    arrivals = RawTables(spark, small_dir).arrivals
+    plan = _plan(corrections.current_versions(arrivals))
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "ENSURE_REQUIREMENTS" not in plan
+    records = RecordHistory(spark, str(tmp_path / "history"))
+    rows = arrivals.withColumn("valid_from", file_date("dtadfile")).withColumn("_bucket", F.lit(0) + F.hash("cicid") % 4)
+    plan = _plan(records.settle(rows.repartitionById(4, F.col("_bucket")), "_bucket"))
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "ENSURE_REQUIREMENTS" not in plan
