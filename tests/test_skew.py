@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from starlane.operators.components import linked_components
+from starlane.operators.merge import latest_versions
 from starlane.plans import arrivals as reports
 from starlane.plans import corrections
 from starlane.schemas import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA
@@ -44,6 +45,14 @@ def test_hot_record_number_keeps_one_current_version(spark):
     assert current.where("cicid = 7.0").count() == 1
 
 
+def test_versions_of_a_hot_record_are_thinned_out_before_they_meet(spark):
+    df = _arrivals(spark)
+    order = corrections.version_order()
+    thinned = latest_versions(df, "cicid", order, rows_per_task=100)
+    assert "partial_max" in thinned._jdf.queryExecution().toString()
+    assert sorted(thinned.collect(), key=str) == sorted(latest_versions(df, "cicid", order).collect(), key=str)
+
+
 def test_hot_record_number_in_duplicate_report(spark):
     df = _arrivals(spark)
     report = {r["cicid"]: r for r in reports.duplicate_record_report(df).collect()}
