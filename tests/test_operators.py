@@ -7,6 +7,7 @@ import pytest
 from starlane import jobs, schemas
 from starlane.operators.profile import profile_completeness, repeat_histogram
 from starlane.operators.quality import CheckFailed, enforce, non_null_counts
+from starlane.session import OPEN_FILES_KEY, lean_writes
 
 
 def test_completeness_counts_nan_and_null_as_missing(spark):
@@ -48,3 +49,14 @@ def test_airport_rows_refused_with_reasons(spark):
     assert refused == {"ABCDEFG": ["length:iata_code", "null:municipality"],
                        "XYZ": ["length:name", "null:coordinates"]}
     assert [r["iata_code"] for r in wh.table(schemas.AIRPORT).collect()] == ["ABC"]
+
+
+def test_overlapping_writes_leave_the_settings_as_they_were(spark):
+    before = spark.conf.get(OPEN_FILES_KEY)
+    first, second = lean_writes(spark), lean_writes(spark)
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(OPEN_FILES_KEY) != before
+    second.__exit__(None, None, None)
+    assert spark.conf.get(OPEN_FILES_KEY) == before
