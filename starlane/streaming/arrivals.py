@@ -10,8 +10,8 @@ and Spark's built-in streaming ``dropDuplicates`` would keep every distinct
 row in the state store. Instead each micro-batch goes through
 ``foreachBatch`` into Parquet tables whose partitions act as the state:
 
-* a batch's new rows are found with a null-safe anti join against only the
-  partitions the batch touches (dynamic partition pruning), then appended;
+* a batch's new rows are found by grouping them with the stored rows of only
+  the partitions the batch touches, then appended;
 * derived tables are recomputed for the touched partitions from the stored
   rows and written with dynamic partition overwrite.
 
@@ -33,10 +33,11 @@ from starlane.functions.dates import file_date, sas_day_to_date
 from starlane.operators.merge import CurrentTable
 from starlane.plans import corrections
 from starlane.schemas import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA
-from starlane.session import ensure_checkpoint_dir
+from starlane.session import ensure_checkpoint_dir, lean_writes
 
 RAW = [c for c, _ in ARRIVAL_COLUMNS]
 LATE_AFTER_DAYS = 60
+_STORED = "_stored"
 
 
 def arrival_stream(spark: SparkSession, landing: str, file_format: str = "parquet",
@@ -82,24 +83,30 @@ class DistinctRowStore:
             # Nothing stored yet.
             return self.spark.createDataFrame([], like.schema)
 
+    def unseen(self, rows: DataFrame, touched: DataFrame) -> DataFrame:
+        """The distinct ``rows`` that the ``touched`` partitions don't hold yet.
+
+        Equal rows, stored or new, meet in one group, nulls being equal. So each
+        row is shuffled once, and copies collapse before that: a row repeated
+        many times never lands whole in one task.
+        """
+        stored = self.read(rows).join(F.broadcast(touched), touched.columns, "left_semi").select(*rows.columns)
+        return (stored.withColumn(_STORED, F.lit(True)).unionByName(rows.withColumn(_STORED, F.lit(False)))
+                .groupBy(*rows.columns).agg(F.max(_STORED).alias(_STORED)).where(~F.col(_STORED)).drop(_STORED))
+
     def add(self, batch: DataFrame) -> DataFrame:
         """Append the batch's rows not stored yet; return the batch's touched partitions.
 
-        Copies within the batch collapse in ``dropDuplicates``, whose partial
-        aggregation runs map-side, so a row repeated many times never lands
-        whole in one task. The remaining rows are anti-joined, every column
-        compared with nulls equal, against the stored rows of the touched
-        partitions only.
+        Every task appends its own rows, one file for each partition among them.
         """
-        rows = self.with_partitions(batch).dropDuplicates()
+        rows = self.with_partitions(batch)
         keys = list(self.partition_by)
         touched = rows.select(*keys).distinct()
-        stored = self.read(rows).join(touched, keys, "left_semi")
-        cond = [rows[c].eqNullSafe(stored[c]) for c in rows.columns]
-        new = rows.join(stored, cond, "left_anti")
-        # Appended files stay invisible until the write commits, so the anti
-        # join never sees rows of its own write.
-        new.hint("rebalance", *keys).write.mode("append").partitionBy(*keys).parquet(self.path)
+        new = self.unseen(rows, touched)
+        # Appended files stay invisible until the write commits, so the write
+        # never reads rows of its own.
+        with lean_writes(new.sparkSession):
+            new.write.mode("append").partitionBy(*keys).parquet(self.path)
         return touched
 
 

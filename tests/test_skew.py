@@ -38,6 +38,16 @@ def test_hot_copies_are_stored_once(spark, tmp_path):
     assert spark.read.parquet(store.path).count() == df.distinct().count()
 
 
+def test_rows_are_shuffled_once_to_find_new_ones(spark, tmp_path):
+    df = _arrivals(spark)
+    store = DistinctRowStore(spark, str(tmp_path / "rows"), {"i94mon": F.col("i94mon")})
+    store.add(df.where("i94mon <= 6"))
+    new = store.unseen(store.with_partitions(df), df.select("i94mon").distinct())
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(cicid") == 1
+    assert new.count() == df.where("i94mon > 6").distinct().count()
+
+
 def test_hot_record_number_keeps_one_current_version(spark):
     df = _arrivals(spark)
     current = corrections.current_versions(df)
