@@ -185,6 +185,14 @@ CATEGORICAL = ["i94visa", "visatype", "i94res", "i94cit", "i94port", "i94mode",
                "gender", "month"]
 
 
+def in_even_pieces(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows into pieces of bounded size, however large the files are that they come from.
+
+    Training keeps the encoded rows of a piece together and reads them in every pass.
+    """
+    return rows.hint("rebalance", key)
+
+
 def departure_missing_model(clean: DataFrame, reg: float = 0.01) -> DataFrame:
     """Score held-out arrivals by the modelled chance that no departure is recorded."""
     rows = _features(clean).withColumn("missing", F.col("depdate").isNull())
@@ -201,7 +209,7 @@ def departure_missing_model(clean: DataFrame, reg: float = 0.01) -> DataFrame:
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                            maxIter=50, probabilityCol="prob"),
     ])
-    model = pipeline.fit(train)
+    model = pipeline.fit(in_even_pieces(train, "cicid"))
     scored = model.transform(test)
     return scored.select("cicid", "missing",
                          vector_to_array("prob")[1].alias("score"))

@@ -59,6 +59,12 @@ def test_departure_model_ranks_better_than_visa_rate(spark, clean):
     assert model_auc >= 0.5 and model_auc >= base_auc - 0.01
 
 
+def test_training_rows_of_one_large_file_are_dealt_into_pieces(spark):
+    rows = spark.range(0, 2_000_000, 1, 1).toDF("cicid")
+    assert rows.rdd.getNumPartitions() == 1
+    assert models.in_even_pieces(rows, "cicid").rdd.getNumPartitions() > 1
+
+
 def test_auc_matches_pairwise_count(spark):
     rows = [(0.1, False), (0.4, True), (0.35, False), (0.8, True), (0.4, False), (0.9, True)]
     df = spark.createDataFrame(rows, "score double, missing boolean")
