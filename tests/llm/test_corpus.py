@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -101,6 +102,16 @@ def test_key_code_round_trip(keys):
     assert (exchange.decode_keys(exchange.encode_keys(array), len(array)) == array).all()
 
 
+def test_coding_many_keys_takes_little_more_memory_than_their_bits():
+    keys = np.unique(np.random.default_rng(1).integers(0, 2 ** 61, 100_000, dtype=np.uint64))
+    tracemalloc.start()
+    try:
+        exchange.encode_keys(keys)
+        assert tracemalloc.get_traced_memory()[1] < 100 * len(keys)
+    finally:
+        tracemalloc.stop()
+
+
 @given(st.lists(st.one_of(st.integers(1, 300), st.integers(1, 2 ** 62))))
 def test_count_code_round_trip(counts):
     code = exchange.encode_counts(np.array(counts, dtype=np.int64))
