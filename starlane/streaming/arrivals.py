@@ -33,11 +33,13 @@ from starlane.functions.dates import file_date, sas_day_to_date
 from starlane.operators.merge import CurrentTable
 from starlane.plans import corrections
 from starlane.schemas import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA
-from starlane.session import ensure_checkpoint_dir, lean_writes
+from starlane.session import ensure_checkpoint_dir, lean_writes, short_reads
 
 RAW = [c for c, _ in ARRIVAL_COLUMNS]
 LATE_AFTER_DAYS = 60
 _STORED = "_stored"
+# A file is read by few tasks however large it is, so none may grow without bound.
+ROWS_PER_FILE = 1_000_000
 
 
 def arrival_stream(spark: SparkSession, landing: str, file_format: str = "parquet",
@@ -51,12 +53,17 @@ def arrival_stream(spark: SparkSession, landing: str, file_format: str = "parque
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
                         handler: Callable[[DataFrame, int], None]) -> None:
-    """Process every file present now through ``handler``, then stop."""
+    """Process every file present now through ``handler``, then stop.
+
+    Files are read in short pieces, since handlers collapse copies within each
+    task and keep its distinct rows in memory for that.
+    """
     ensure_checkpoint_dir(stream.sparkSession)
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with short_reads(stream.sparkSession):
+        query = (stream.writeStream.foreachBatch(handler)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 class DistinctRowStore:
@@ -106,7 +113,8 @@ class DistinctRowStore:
         # Appended files stay invisible until the write commits, so the write
         # never reads rows of its own.
         with lean_writes(new.sparkSession):
-            new.write.mode("append").partitionBy(*keys).parquet(self.path)
+            (new.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
+             .partitionBy(*keys).parquet(self.path))
         return touched
 
 

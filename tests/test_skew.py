@@ -6,13 +6,14 @@ import random
 
 from pyspark.sql import functions as F
 
+from starlane import session
 from starlane.operators.components import linked_components
 from starlane.operators.merge import latest_versions
 from starlane.plans import arrivals as reports
 from starlane.plans import corrections
 from starlane.schemas import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA
 from starlane.sources.tables import RawTables
-from starlane.streaming.arrivals import DistinctRowStore
+from starlane.streaming.arrivals import DistinctRowStore, arrival_stream, run_until_caught_up
 
 
 def _arrivals(spark, n: int = 3000):
@@ -93,3 +94,13 @@ def test_a_value_in_another_column_is_another_version(spark, small_dir):
     kept = one.withColumn("i94res", F.lit(None).cast("double"))
     report = reports.duplicate_record_report(kept.unionByName(moved)).first()
     assert (report["copies"], report["versions"], report["exact_only"]) == (2, 2, False)
+
+
+def test_streams_read_a_large_file_in_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SHORT_SPLIT", "64k")
+    (spark.range(20_000, numPartitions=1)
+     .select(*[F.hash("id", F.lit(c)).cast(kind).alias(c) for c, kind in ARRIVAL_COLUMNS]).write.parquet(f"{tmp_path}/landing"))
+    tasks = []
+    run_until_caught_up(arrival_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/checkpoint",
+                        lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+    assert len(tasks) == 1 and tasks[0] > 5
